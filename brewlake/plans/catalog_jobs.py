@@ -308,3 +308,9 @@ def id_versions(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def conflicting_versions(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Per id with differing versions, the fields they disagree on."""
     return profiling.conflicting_versions(_lines(spark, catalog_dir))
+
+
+def silver_read_back(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The silver layer of the whole bronze area, read back with the schema it was written with."""
+    built = build_silver(spark, catalog_dir)
+    return _silver_columns(read_silver(spark, built.path, built.schema))

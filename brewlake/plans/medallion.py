@@ -18,16 +18,8 @@ from pyspark.sql import types as T
 from brewlake.functions.dates import check_run_date, resolve_run_date, run_date_is_valid
 from brewlake.operators.aggregates import count_by, log_preview
 from brewlake.operators.cleaning import clean, empty_as_null
-from brewlake.operators.pages import COMPLETE, element_records, explode_records, landed_pages, record_fields, run_outcomes
-from brewlake.schema import (
-    CORRUPT_COLUMN,
-    COUNT_COLUMN,
-    DATE_COLUMN,
-    GOLD_KEYS,
-    LOCATION_COLUMNS,
-    RECORD_SCHEMA,
-    ordered_record_columns,
-)
+from brewlake.operators.pages import COMPLETE, explode_records, landed_pages, record_fields, run_outcomes
+from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, DATE_COLUMN, GOLD_KEYS, LOCATION_COLUMNS
 from brewlake.sinks.bronze import write_bronze_text
 from brewlake.sinks.gold import write_snapshot
 from brewlake.sinks.silver import write_silver
@@ -73,6 +65,49 @@ def ingest_to_bronze(spark: SparkSession, pages: DataFrame, bronze_path: str, ru
     return IngestResult(outcomes, record_fields(landed), bronze_path)
 
 
+def ingest_in_waves(
+    spark: SparkSession,
+    source,
+    run_ids: list[int],
+    bronze_path: str,
+    work_dir: str,
+    wave_size: int = 64,
+    max_pages: int = 100_000,
+    max_waves: int | None = None,
+) -> DataFrame | None:
+    """Ingest runs from a page source in waves, resumable after a stop.
+
+    Fetched waves and per-run progress are kept under ``work_dir``; calling
+    again with the same ``work_dir`` resumes from the last committed wave
+    rather than starting over. ``max_waves`` stops this call after that many
+    waves, as a stopped job would. A run's bronze is published only once the
+    run has reached its end page, replacing only that run's directory; runs
+    that fail publish nothing. Returns the landed records (run_id, page, pos,
+    fields) of all complete runs once every run is settled, else ``None``.
+    """
+    from brewlake.sources.pages import fetch_pages
+
+    result = fetch_pages(spark, source, run_ids, work_dir, wave_size, max_pages, max_waves, raise_on_failure=False)
+    if not result.finished:
+        return None
+    published = f"{work_dir}/published"
+    records = explode_records(result.pages.where(F.col("n_records") > 0).select("run_id", "page", "body"))
+    landed_dir = f"{work_dir}/landed"
+    if not _has_success(spark, landed_dir):
+        records.write.mode("overwrite").parquet(landed_dir)
+    landed = spark.read.parquet(landed_dir)
+    if not _has_success(spark, published):
+        write_bronze_text(landed.select("run_id", F.col("record").alias("value")), bronze_path, ("run_id",))
+        spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(published)
+    return record_fields(landed)
+
+
+def _has_success(spark: SparkSession, path: str) -> bool:
+    from brewlake.sinks.storage import exists
+
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 # ---------------------------------------------------------------- silver
 
 
@@ -96,13 +131,11 @@ def bronze_to_silver(bronze: DataFrame, silver_path: str, partition_cols: tuple[
     is counted while the write runs, without another pass. A missing partition
     column fails before the old layer is touched.
     """
-    spark = bronze.sparkSession
     obs = Observation("bronze_read")
     counted = bronze.observe(obs, F.count(F.lit(1)).alias("rows"))
     write_silver(clean(counted, partition_cols), silver_path, partition_cols)
     rows = int(obs.get.get("rows", 0))
     log.info("bronze rows read: %s", rows)
-    del spark
     return SilverResult(silver_path, silver_schema(bronze.schema, partition_cols), rows)
 
 
@@ -258,7 +291,6 @@ def run_audit(runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFr
     A run whose pages failed has NULL counts; a run with neither pages nor files has zeros.
     """
     rows, sources = run_bronze_rows(runs, pages, files, lines)
-    record_cols = [c for c in rows.columns if c != "run_id"]
     base = rows.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_bronze"), F.count(F.col(CORRUPT_COLUMN)).alias("n_bad")
     )
@@ -269,7 +301,6 @@ def run_audit(runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFr
     n_groups = silver.select("run_id", *GOLD_KEYS).distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("n_groups"))
     out = sources.join(base, "run_id", "left").join(n_distinct, "run_id", "left").join(n_silver, "run_id", "left").join(n_groups, "run_id", "left")
     counts = ["n_bronze", "n_bad", "n_distinct", "n_silver", "n_groups"]
-    del record_cols
     return out.select(
         "run_id",
         "source",
@@ -285,6 +316,7 @@ __all__ = [
     "SilverResult",
     "RunRejected",
     "ingest_to_bronze",
+    "ingest_in_waves",
     "bronze_to_silver",
     "bronze_files_to_silver",
     "bronze_lines_to_silver",
@@ -293,6 +325,4 @@ __all__ = [
     "replay_run_history",
     "run_audit",
     "run_bronze_rows",
-    "ordered_record_columns",
-    "RECORD_SCHEMA",
 ]
