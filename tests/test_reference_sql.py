@@ -1,0 +1,38 @@
+"""The catalog jobs agree with plain SQL over the same tables, run in DuckDB."""
+
+import pytest
+
+from brewlake.plans import catalog_jobs as jobs
+from brewlake.plans.reference_sql import load_sql
+from tests.helpers import duck_connection, duck_rows, rows_of
+
+CASES = [
+    ("brewery_counts", jobs.gold_counts),
+    ("location_counts", jobs.location_counts),
+    ("partition_sizes", jobs.silver_partition_sizes),
+    ("quarantined_lines", jobs.bronze_quarantine),
+    ("rejected_records", jobs.rejected_locations),
+    ("field_presence", jobs.bronze_field_profile),
+    ("id_version_counts", jobs.id_versions),
+    ("run_outcomes", jobs.extract_run_outcomes),
+    ("run_dates", jobs.validate_run_dates),
+    ("late_arrivals", jobs.late_files),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("sql_name,job", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, data_root, scale, sql_name, job):
+    catalog = str(data_root / scale)
+    got = job(spark, catalog)
+    expected = duck_rows(duck_connection(catalog), load_sql(sql_name), got.columns)
+    assert rows_of(got) == expected
+
+
+def test_silver_matches_sql(spark, data_root):
+    catalog = str(data_root / "sf0.01")
+    silver = jobs.bronze_area_to_silver(spark, catalog)
+    got = rows_of(silver.selectExpr(*[c for c in silver.columns if c != "tags"], "to_json(tags) AS tags_json"))
+    con = duck_connection(catalog)
+    expected = duck_rows(con, load_sql("silver_records"), [c for c in silver.columns if c != "tags"] + ["tags_json"])
+    assert got == expected
