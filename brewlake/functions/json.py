@@ -67,6 +67,8 @@ def array_elements(body: str | Column) -> Column:
 
 
 def array_size(body: str | Column) -> Column:
-    """Number of elements of a JSON array body, or NULL unless it is a well-formed array."""
-    elements = array_elements(body)
-    return F.when(elements.isNotNull(), F.size(elements).cast("int"))
+    """Number of elements of a JSON array body, or NULL unless it is a well-formed array.
+
+    Counted by a streaming scan that skips over each element, without building it.
+    """
+    return F.json_array_length(_col(body))

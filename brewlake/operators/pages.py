@@ -130,9 +130,8 @@ def explode_records(pages: DataFrame) -> DataFrame:
 
 def record_fields(records: DataFrame, schema: T.StructType = RECORD_SCHEMA, text_col: str = "record") -> DataFrame:
     """Parse each record text into the record fields as strings, a missing key read as NULL."""
-    parsed = F.from_json(F.col(text_col), schema)
     keep = [c for c in records.columns if c != text_col]
-    return records.select(*keep, parsed.alias("_r")).select(*keep, "_r.*")
+    return records.select(*keep, F.inline(F.array(F.from_json(F.col(text_col), schema))))
 
 
 def flatten_pages(pages: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
@@ -140,16 +139,14 @@ def flatten_pages(pages: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> Dat
 
     Copies of a page count once; a record on two pages gives two rows; ``pos`` keeps the source order.
     """
-    ok = pages.where((F.col("status") == 200) & (array_size("body") > 0))
+    # A body that is not an array, or an empty one, explodes to no rows.
+    ok = pages.where(F.col("status") == 200)
     return record_fields(explode_records(distinct_pages(ok)), schema)
 
 
 def element_records(pages: DataFrame, schema: T.StructType, corrupt: str) -> DataFrame:
     """Page elements parsed as bronze rows (run_id, page, pos, fields..., corrupt)."""
-    rows = explode_records(pages)
-    return rows.select(
-        "run_id",
-        "page",
-        "pos",
-        F.from_json("record", with_corrupt_column(schema, corrupt), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}).alias("_r"),
-    ).select("run_id", "page", "pos", "_r.*")
+    parsed = F.from_json(
+        "record", with_corrupt_column(schema, corrupt), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}
+    )
+    return explode_records(pages).select("run_id", "page", "pos", F.inline(F.array(parsed)))

@@ -19,7 +19,9 @@ def bad_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
 
 def good_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
     """Lines that are one JSON object, as ``keep`` columns plus the record map ``rec``."""
-    return lines.select(*keep, record_map(line_col).alias("rec")).where(F.col("rec").isNotNull())
+    # A generator output: the null test below does not become a second parse of the line.
+    parsed = lines.select(*keep, F.explode(F.array(record_map(line_col))).alias("rec"))
+    return parsed.where(F.col("rec").isNotNull())
 
 
 def rejected_locations(

@@ -110,10 +110,10 @@ def parse_bronze_lines(
         schema = infer_line_schema(lines, line_col)
     full = with_corrupt_column(schema, corrupt_column)
     keep = list(keep)
-    parsed = lines.where(~is_blank(line_col)).select(
-        *keep, F.from_json(F.col(line_col), full, _permissive(corrupt_column)).alias("_rec")
-    )
-    flat = parsed.select(*keep, "_rec.*")
+    # The parse is the output of a generator, so a later filter on a record field
+    # stays above it instead of being pushed down as a second parse of the line.
+    parsed = F.from_json(F.col(line_col), full, _permissive(corrupt_column))
+    flat = lines.where(~is_blank(line_col)).select(*keep, F.inline(F.array(parsed)))
     return flat.select(*keep, *ordered_record_columns([f.name for f in full.fields], corrupt_column))
 
 
