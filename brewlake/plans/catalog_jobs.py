@@ -16,7 +16,7 @@ from brewlake.operators import arrivals, pages as page_ops, profiling, quarantin
 from brewlake.operators.aggregates import count_by, preview, with_run_date
 from brewlake.operators.cleaning import dedup_rows, require_not_null
 from brewlake.plans import medallion
-from brewlake.schema import LANDED_SCHEMA, RECORD_FIELDS
+from brewlake.schema import LANDED_SCHEMA, conform_records
 from brewlake.sinks.bronze import write_bronze
 from brewlake.sinks.gold import write_snapshot
 from brewlake.sinks.storage import new_work_dir
@@ -26,7 +26,6 @@ from brewlake.sources.catalog import FIXED_EXTRACT_FILE, read_table
 from brewlake.sources.pages import CapturedPages, captured_run_ids, fetch_pages
 from brewlake.sources.silver import read_silver
 
-SILVER_COLUMNS = (*RECORD_FIELDS, "updated_at", "tags")
 # The run date the single-date jobs label their snapshot with.
 DEFAULT_RUN_DATE = "2026-12-31"
 
@@ -36,7 +35,7 @@ def _lines(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def _silver_columns(df: DataFrame) -> DataFrame:
-    return df.select(*[c for c in SILVER_COLUMNS if c in df.columns])
+    return conform_records(df, keep_corrupt=False)
 
 
 def build_silver(spark: SparkSession, catalog_dir: str, only_file: str | None = None) -> medallion.SilverResult:
@@ -56,7 +55,7 @@ def _silver(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def bronze_rows(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Every non-blank line of the bronze area as a bronze row, schema inferred from all lines."""
-    return parse_bronze_lines(_lines(spark, catalog_dir))
+    return conform_records(parse_bronze_lines(_lines(spark, catalog_dir)))
 
 
 def distinct_bronze_rows(spark: SparkSession, catalog_dir: str) -> DataFrame:
