@@ -185,16 +185,7 @@ def record_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Audit counts: records per page of each complete run, per run, and bronze lines read."""
     pages = read_table(spark, catalog_dir, "api_pages")
     outcomes = page_ops.run_outcomes(pages)
-    done = outcomes.where(F.col("outcome") == page_ops.COMPLETE).select("run_id", "end_page")
-    per_page = (
-        page_ops.distinct_pages(pages.join(done, "run_id").where(F.col("page") <= F.col("end_page")))
-        .select(
-            F.lit("page").alias("stage"),
-            "run_id",
-            "page",
-            F.when(F.col("page") == F.col("end_page"), F.lit(0)).otherwise(page_ops.array_size("body")).cast("long").alias("n_records"),
-        )
-    )
+    per_page = medallion.page_counts(pages, outcomes).select(F.lit("page").alias("stage"), "run_id", "page", "n_records")
     per_run = outcomes.where(F.col("outcome") == page_ops.COMPLETE).select(
         F.lit("extract").alias("stage"), "run_id", F.lit(None).cast("long").alias("page"), "n_records"
     )

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from brewlake.functions.dates import check_run_date, resolve_run_date, run_date_is_valid
 from brewlake.operators.aggregates import count_by, log_preview
 from brewlake.operators.cleaning import clean, empty_as_null
-from brewlake.operators.pages import COMPLETE, explode_records, landed_pages, record_fields, run_outcomes
+from brewlake.functions.json import array_size
+from brewlake.operators.pages import COMPLETE, distinct_pages, explode_records, landed_pages, record_fields, run_outcomes
 from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, DATE_COLUMN, GOLD_KEYS, LOCATION_COLUMNS
 from brewlake.sinks.bronze import write_bronze_text
 from brewlake.sinks.gold import write_snapshot
@@ -60,11 +61,23 @@ def ingest_to_bronze(spark: SparkSession, pages: DataFrame, bronze_path: str, ru
     explode_records(landed_pages(pages, outcomes)).write.parquet(staged)
     landed = spark.read.parquet(staged)
     write_bronze_text(landed.select("run_id", F.col("record").alias("value")), bronze_path, ("run_id",))
-    for row in landed.groupBy("run_id", "page").agg(F.count(F.lit(1)).alias("n")).orderBy("run_id", "page").collect():
-        log.info("run %s page %s: %s records", row["run_id"], row["page"], row["n"])
+    # One line per run reaches the log; the per-page counts stay a table (see ``page_counts``).
+    for row in outcomes.where(F.col("outcome") == COMPLETE).select("run_id", "end_page", "n_records").collect():
+        log.info("run %s: %s records on %s pages before the empty page", row["run_id"], row["n_records"], row["end_page"] - 1)
     return IngestResult(outcomes, record_fields(landed), bronze_path)
 
 
+def page_counts(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Audit rows of records per page for complete runs, the ending page included with 0."""
+    done = outcomes.where(F.col("outcome") == COMPLETE).select("run_id", "end_page")
+    kept = pages.join(done, "run_id").where(F.col("page") <= F.col("end_page"))
+    return distinct_pages(kept).select(
+        "run_id",
+        "page",
+        F.when(F.col("page") == F.col("end_page"), F.lit(0)).otherwise(array_size("body")).cast("long").alias("n_records"),
+    )
+
+
 def ingest_in_waves(
     spark: SparkSession,
     source,
@@ -317,6 +330,7 @@ __all__ = [
     "RunRejected",
     "ingest_to_bronze",
     "ingest_in_waves",
+    "page_counts",
     "bronze_to_silver",
     "bronze_files_to_silver",
     "bronze_lines_to_silver",
