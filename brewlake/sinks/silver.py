@@ -19,15 +19,29 @@ def write_silver(df: DataFrame, path: str, partition_cols: tuple[str, ...] = LOC
     (a static overwrite, whatever the session default). A missing partition
     column fails before anything is deleted. Rows are rebalanced on the
     partition columns first, so each directory gets few files; adaptive execution
-    splits a partition that one very large city would make too big.
+    splits a partition that one very large city would make too big, so a hot
+    city is written by several tasks rather than one.
     """
     missing = [c for c in partition_cols if c not in df.columns]
     if missing:
         raise MissingPartitionColumn(f"cannot partition silver by missing column(s): {missing}")
-    (
-        df.hint("rebalance", *[F.col(c) for c in partition_cols])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    # Rebalancing sizes write tasks by bytes. With many small directories that
+    # would leave one task creating every file in turn, so small shuffle
+    # partitions are not merged for this write; large ones are still split.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        (
+            df.hint("rebalance", *[F.col(c) for c in partition_cols])
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(*partition_cols)
+            .parquet(path)
+        )
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
