@@ -153,7 +153,7 @@ def bronze_to_silver(bronze: DataFrame, silver_path: str, partition_cols: tuple[
 
 
 def bronze_files_to_silver(spark: SparkSession, bronze_paths: str | list[str], silver_path: str, schema: T.StructType | None = None) -> SilverResult:
-    """The reference flow: read JSON-lines files (schema inferred unless given), clean, write silver."""
+    """The file-based flow: read JSON-lines files (schema inferred unless given), clean, write silver."""
     return bronze_to_silver(read_bronze(spark, bronze_paths, schema), silver_path)
 
 

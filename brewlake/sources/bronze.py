@@ -78,7 +78,7 @@ def infer_line_schema(lines: DataFrame, line_col: str = "line") -> T.StructType:
     """Infer the record schema of a table of JSON lines: the union of top-level keys.
 
     One distributed aggregate over all lines merges the type seen under each key;
-    only the merged (key, type) pairs reach the driver. Strings, arrays of
+    only the merged (key, type) pairs reach the Spark driver. Strings, arrays of
     scalars, numbers and booleans get the types a JSON reader would infer; a key
     that is always null is a string; objects and keys of mixed kinds are kept as
     JSON text.

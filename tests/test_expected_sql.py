@@ -3,7 +3,7 @@
 import pytest
 
 from brewlake.plans import catalog_jobs as jobs
-from brewlake.plans.reference_sql import load_sql
+from brewlake.plans.expected_sql import load_sql
 from tests.helpers import duck_connection, duck_rows, rows_of
 
 CASES = [
