@@ -72,6 +72,7 @@ def start_silver_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    files_per_directory: int = 2,
 ) -> SilverStream:
     """Start maintaining silver at ``silver_path`` from files landing under ``landing``.
 
@@ -79,7 +80,9 @@ def start_silver_stream(
     otherwise it runs on ``processing_time`` triggers. Progress and the set of
     stored rows live under ``checkpoint``; starting again with the same
     checkpoint carries on where the last committed batch ended. Bad lines go to
-    ``quarantine_path`` with the file they came from.
+    ``quarantine_path`` with the file they came from. Streaming into a
+    partitioned layout still adds files with every batch; compact the layer
+    from time to time by rewriting it with :func:`brewlake.sinks.silver.write_silver`.
     """
     rows = streamed_rows(landed_lines(spark, landing, max_files_per_trigger), schema)
 
@@ -88,8 +91,14 @@ def start_silver_stream(
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=processing_time or "1 minute")
 
+    fresh = new_silver_rows(rows, partition_cols)
+    # Each batch is grouped by directory before writing, so a directory gets at
+    # most ``files_per_directory`` files per batch; the salt keeps one very large
+    # city spread over that many tasks instead of one.
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fresh.columns]), F.lit(files_per_directory))
+    grouped = fresh.repartition(*[F.col(c) for c in partition_cols], salt)
     silver_writer = (
-        new_silver_rows(rows, partition_cols)
+        grouped
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy(*partition_cols)
