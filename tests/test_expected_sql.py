@@ -17,6 +17,10 @@ CASES = [
     ("run_outcomes", jobs.extract_run_outcomes),
     ("run_dates", jobs.validate_run_dates),
     ("late_arrivals", jobs.late_files),
+    ("flattened_records", jobs.flattened_pages),
+    ("landed_records", jobs.landed_records),
+    ("fetched_pages", jobs.fetched_pages),
+    ("record_audit", jobs.record_counts),
 ]
 
 
