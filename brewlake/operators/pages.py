@@ -150,3 +150,29 @@ def element_records(pages: DataFrame, schema: T.StructType, corrupt: str) -> Dat
         "record", with_corrupt_column(schema, corrupt), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}
     )
     return explode_records(pages).select("run_id", "page", "pos", F.inline(F.array(parsed)))
+
+
+def page_latency(pages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per run and response status: pages, response-time percentiles and pages without a time.
+
+    Copies of a page count once. The percentiles come from mergeable sketches
+    (``percentile_approx``), so a run with very many pages is summarized
+    without gathering its times in one place; with ``accuracy`` 10,000 the rank
+    error is at most 1/10,000 of the run's pages.
+    """
+    distinct = pages.select("run_id", "page", "status", "elapsed_ms").dropDuplicates(["run_id", "page"])
+    times = F.percentile_approx("elapsed_ms", [0.5, 0.95], accuracy)
+    return distinct.groupBy("run_id", "status").agg(
+        F.count(F.lit(1)).alias("n_pages"),
+        times.alias("_p"),
+        F.max("elapsed_ms").alias("max_ms"),
+        F.count(F.when(F.col("elapsed_ms").isNull(), F.lit(1))).alias("n_untimed"),
+    ).select(
+        "run_id",
+        "status",
+        F.col("n_pages").cast("long"),
+        F.col("_p")[0].alias("p50_ms"),
+        F.col("_p")[1].alias("p95_ms"),
+        "max_ms",
+        F.col("n_untimed").cast("long"),
+    )

@@ -304,3 +304,20 @@ def silver_read_back(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The silver layer of the whole bronze area, read back with the schema it was written with."""
     built = build_silver(spark, catalog_dir)
     return _silver_columns(read_silver(spark, built.path, built.schema))
+
+
+def field_profile_by_writer(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Field presence per writer of the bronze area, to see which writer changed the record shape."""
+    lines = _lines(spark, catalog_dir)
+    writers = read_table(spark, catalog_dir, "bronze_files").select("file_path", "writer")
+    return profiling.field_profile(lines.join(writers, "file_path", "left"), by=("writer",))
+
+
+def extract_page_latency(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Per extract run and response status: pages and response-time percentiles."""
+    return page_ops.page_latency(read_table(spark, catalog_dir, "api_pages"))
+
+
+def silver_file_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Files and rows per silver directory after a full rebuild."""
+    return profiling.file_counts(_silver(spark, catalog_dir))

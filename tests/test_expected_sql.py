@@ -21,6 +21,7 @@ CASES = [
     ("landed_records", jobs.landed_records),
     ("fetched_pages", jobs.fetched_pages),
     ("record_audit", jobs.record_counts),
+    ("writer_field_presence", jobs.field_profile_by_writer),
 ]
 
 

@@ -40,3 +40,39 @@ def test_approx_distinct_ids_within_five_percent(spark, data_root):
     for state, estimate in approx.items():
         true = exact.get(state, 0)
         assert abs(estimate - true) <= 0.05 * true, (state, estimate, true)
+
+
+def test_page_latency_matches_python(spark, data_root):
+    import numpy as np
+    import pyarrow.parquet as pq
+
+    from brewlake.operators.pages import page_latency
+
+    catalog = str(data_root / "odd")
+    rows = pq.read_table(f"{catalog}/api_pages.parquet").to_pylist()
+    distinct = {(r["run_id"], r["page"]): r for r in rows}
+    groups = defaultdict(list)
+    for r in distinct.values():
+        groups[(r["run_id"], r["status"])].append(r["elapsed_ms"])
+    got = {(r["run_id"], r["status"]): r for r in page_latency(spark.read.parquet(f"{catalog}/api_pages.parquet")).collect()}
+    assert set(got) == set(groups)
+    for key, times in groups.items():
+        timed = sorted(t for t in times if t is not None)
+        row = got[key]
+        assert row["n_pages"] == len(times) and row["n_untimed"] == len(times) - len(timed)
+        if timed:
+            assert row["max_ms"] == max(timed)
+            # The sketch returns an observed value whose rank is within one of the exact one here.
+            for q, value in ((0.5, row["p50_ms"]), (0.95, row["p95_ms"])):
+                assert value in timed
+                exact_rank = int(np.ceil(q * len(timed))) - 1
+                assert abs(timed.index(value) - max(exact_rank, 0)) <= 1
+
+
+def test_file_counts_cover_every_silver_row(spark, data_root):
+    from brewlake.operators.profiling import file_counts
+
+    silver = jobs.build_silver(spark, str(data_root / "sf0.01")).read(spark)
+    counts = file_counts(silver)
+    assert counts.agg(F.sum("n_rows")).first()[0] == silver.count()
+    assert counts.where(F.col("n_files") < 1).count() == 0
