@@ -173,10 +173,14 @@ def landed_records(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def bronze_round_trip(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Write landed records as JSON lines over an earlier extract, then read them back."""
+    """Write landed records as JSON lines over an earlier, smaller extract, then read them back.
+
+    The earlier extract holds only the first page of each run; the second write
+    replaces it entirely, so the result holds each landed record once.
+    """
     landed = landed_records(spark, catalog_dir)
     target = new_work_dir(spark, "bronze-extract")
-    write_bronze(landed.limit(0), target)
+    write_bronze(landed.where(F.col("page") == 1), target)
     write_bronze(landed, target)
     return spark.read.schema(LANDED_SCHEMA).json(target)
 
