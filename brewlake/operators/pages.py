@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from brewlake.functions.json import array_elements, array_size, is_empty_listing
 from brewlake.schema import RECORD_SCHEMA, with_corrupt_column
+from brewlake.sinks.storage import cut_lineage
 
 COMPLETE = "complete"
 FAILED = "failed"
@@ -50,9 +51,12 @@ def run_outcomes(pages: DataFrame) -> DataFrame:
     not a JSON array; a page number missing below the end (below the highest
     page, without one) is bad with a NULL status. ``failed_page`` is the lowest
     bad page. For complete runs ``n_pages`` and ``n_records`` count the pages
-    before the end and their array elements; otherwise both are 0.
+    before the end and their array elements; otherwise both are 0. The page
+    facts are checkpointed, so building the result runs one job over ``pages``.
     """
-    facts = page_facts(pages)
+    # The facts are a few numbers per page; they are stored once so the
+    # branches below never scan or parse the page bodies again.
+    facts = cut_lineage(page_facts(pages))
     per_run = facts.groupBy("run_id").agg(
         F.min(F.when(F.col("is_end"), F.col("page"))).alias("end_page"),
         F.max("page").alias("max_page"),
@@ -67,7 +71,7 @@ def run_outcomes(pages: DataFrame) -> DataFrame:
             & ((F.col("status") != 200) | F.col("n_elements").isNull())
         )
         .groupBy("run_id")
-        .agg(F.min(F.struct("page", "status")).alias("bad"))
+        .agg(F.min("page").alias("bad_page"), F.min_by("status", "page").alias("bad_status"))
     )
     # The lowest missing page number is 1 or follows a present page.
     present = facts.select("run_id", "page")
@@ -87,11 +91,11 @@ def run_outcomes(pages: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_pages"), F.sum("n_elements").alias("n_records"))
     )
     joined = limits.join(bad_present, "run_id", "left").join(missing, "run_id", "left").join(sizes, "run_id", "left")
-    bad_page = F.col("bad.page")
+    bad_page = F.col("bad_page")
     failed_page = F.least(bad_page, F.col("missing_page"))
     failed_status = F.when(
         bad_page.isNotNull() & ((F.col("missing_page").isNull()) | (bad_page < F.col("missing_page"))),
-        F.col("bad.status"),
+        F.col("bad_status"),
     )
     outcome = (
         F.when(failed_page.isNotNull(), F.lit(FAILED))

@@ -24,7 +24,7 @@ from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, DATE_COLUMN, GOLD_KEYS
 from brewlake.sinks.bronze import write_bronze_text
 from brewlake.sinks.gold import write_snapshot
 from brewlake.sinks.silver import write_silver
-from brewlake.sinks.storage import new_work_dir
+from brewlake.sinks.storage import cut_lineage, new_work_dir
 from brewlake.sources.bronze import infer_line_schema, parse_bronze_lines, read_bronze
 from brewlake.sources.gold import read_gold, read_snapshot
 from brewlake.sources.silver import read_silver, silver_schema
@@ -301,18 +301,26 @@ def replay_run_history(spark: SparkSession, runs: DataFrame, pages: DataFrame, f
 def run_audit(runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per extract run, the row counts through the layers: bronze, bad, distinct, silver, gold groups.
 
-    A run whose pages failed has NULL counts; a run with neither pages nor files has zeros.
+    A run whose pages failed has NULL counts; a run with neither pages nor files
+    has zeros. Bronze rows are grouped once into distinct rows with their number
+    of copies; that smaller table is stored and every count is read from it.
     """
     rows, sources = run_bronze_rows(runs, pages, files, lines)
-    base = rows.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_bronze"), F.count(F.col(CORRUPT_COLUMN)).alias("n_bad")
+    distinct = cut_lineage(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    located = F.col("country").isNotNull() & F.col("state").isNotNull() & F.col("city").isNotNull()
+    per_run = distinct.groupBy("run_id").agg(
+        F.sum("_copies").alias("n_bronze"),
+        F.sum(F.when(F.col(CORRUPT_COLUMN).isNotNull(), F.col("_copies")).otherwise(0)).alias("n_bad"),
+        F.count(F.lit(1)).alias("n_distinct"),
+        F.count(F.when(located, F.lit(1))).alias("n_silver"),
     )
-    distinct = rows.distinct()
-    n_distinct = distinct.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_distinct"))
-    silver = empty_as_null(distinct.where(F.col("country").isNotNull() & F.col("state").isNotNull() & F.col("city").isNotNull()))
-    n_silver = silver.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_silver"))
-    n_groups = silver.select("run_id", *GOLD_KEYS).distinct().groupBy("run_id").agg(F.count(F.lit(1)).alias("n_groups"))
-    out = sources.join(base, "run_id", "left").join(n_distinct, "run_id", "left").join(n_silver, "run_id", "left").join(n_groups, "run_id", "left")
+    groups = (
+        empty_as_null(distinct.where(located).select("run_id", *GOLD_KEYS))
+        .distinct()
+        .groupBy("run_id")
+        .agg(F.count(F.lit(1)).alias("n_groups"))
+    )
+    out = sources.join(per_run, "run_id", "left").join(groups, "run_id", "left")
     counts = ["n_bronze", "n_bad", "n_distinct", "n_silver", "n_groups"]
     return out.select(
         "run_id",

@@ -17,19 +17,33 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for lineage cuts: ``spark.checkpoint.dir``.
 
     It must be set: intermediate tables have to survive the loss of an executor,
-    so they cannot live on one machine's disk.
+    so they cannot live on one machine's disk. The SparkContext's checkpoint
+    folder is aligned with it, so ``DataFrame.checkpoint`` writes there too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
         # A single-machine session may keep its work on the local disk.
         root = tempfile.mkdtemp(prefix="brewlake-")
-        spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; brewlake needs a shared folder for its work")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and continue from the stored copy.
+
+    For small intermediate results that several branches of a plan read:
+    they are computed once, and a lost executor re-reads them instead of
+    recomputing their whole lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used directory path under :func:`work_root` for one job's own data."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
