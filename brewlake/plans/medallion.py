@@ -147,11 +147,23 @@ def bronze_to_silver(bronze: DataFrame, silver_path: str, partition_cols: tuple[
     obs = Observation("bronze_read")
     counted = bronze.observe(obs, F.count(F.lit(1)).alias("rows"))
     write_silver(clean(counted, partition_cols), silver_path, partition_cols)
-    rows = int(obs.get.get("rows", 0))
+    rows = _observed_rows(obs)
     log.info("bronze rows read: %s", rows)
     return SilverResult(silver_path, silver_schema(bronze.schema, partition_cols), rows)
 
 
+def _observed_rows(obs: Observation) -> int:
+    """The row count an observation collected during a finished write.
+
+    When the optimizer proved the input empty, the observing node is removed
+    with the rest of the plan and no metrics arrive; nothing was read then.
+    """
+    try:
+        return int(obs.get.get("rows", 0))
+    except Exception:
+        return 0
+
+
 def bronze_files_to_silver(spark: SparkSession, bronze_paths: str | list[str], silver_path: str, schema: T.StructType | None = None) -> SilverResult:
     """The file-based flow: read JSON-lines files (schema inferred unless given), clean, write silver."""
     return bronze_to_silver(read_bronze(spark, bronze_paths, schema), silver_path)
@@ -224,6 +236,36 @@ def full_refresh(spark: SparkSession, runs: DataFrame, pages: DataFrame, lake_ro
     return silver_to_gold(spark, silver, f"{root}/gold", date).select(*GOLD_KEYS, COUNT_COLUMN, DATE_COLUMN)
 
 
+def extract_to_gold(
+    spark: SparkSession,
+    source,
+    lake_root: str,
+    execution_date: str | _dt.date | None = None,
+    run_id: int = 0,
+    wave_size: int = 64,
+    max_pages: int = 100_000,
+) -> DataFrame:
+    """One extract from a page source end to end, as a scheduled run does it.
+
+    The date is checked first. Pages are fetched in waves until the first empty
+    page; any failed page or a missing end raises before bronze is touched.
+    The run's records then replace its bronze directory, silver is rebuilt from
+    that bronze, and the counts replace the date's gold snapshot. Each stage
+    reads what the previous one wrote. Returns the stored snapshot.
+    """
+    from brewlake.sources.pages import fetch_pages
+
+    date = check_run_date(execution_date)
+    root = lake_root.rstrip("/")
+    work = new_work_dir(spark, "extract")
+    fetched = fetch_pages(spark, source, [run_id], work, wave_size, max_pages, raise_on_failure=True)
+    bronze = f"{root}/bronze/breweries"
+    landed = explode_records(fetched.pages.where(F.col("n_records") > 0).select("run_id", "page", "body"))
+    write_bronze_text(landed.select("run_id", F.col("record").alias("value")), bronze, ("run_id",))
+    silver = bronze_files_to_silver(spark, f"{bronze}/run_id={run_id}", f"{root}/silver")
+    return silver_to_gold(spark, silver, f"{root}/gold", date).select(*GOLD_KEYS, COUNT_COLUMN, DATE_COLUMN)
+
+
 def run_bronze_rows(runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Every run's bronze rows at once, and each run's source.
 
@@ -344,6 +386,7 @@ __all__ = [
     "bronze_lines_to_silver",
     "silver_to_gold",
     "full_refresh",
+    "extract_to_gold",
     "replay_run_history",
     "run_audit",
     "run_bronze_rows",

@@ -2,11 +2,13 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from brewlake.operators.aggregates import count_by
 from brewlake.operators.cleaning import clean, dedup_rows, require_not_null
 from brewlake.plans.medallion import bronze_files_to_silver, bronze_lines_to_silver, silver_to_gold
+from brewlake.plans.medallion import bronze_to_silver as medallion_silver
 from brewlake.sinks.silver import MissingPartitionColumn, write_silver
 from brewlake.sources.bronze import parse_bronze_lines, read_bronze
 from brewlake.sources.gold import read_gold
@@ -165,3 +167,14 @@ def test_non_ascii_survives_json_lines(spark):
     text = json.loads(EDGE_LINES[14])["state"]
     rows = parse_bronze_lines(_lines(spark)).where(F.col("id") == "11").collect()
     assert rows[0]["state"] == text == "São Paulo"
+
+
+@pytest.mark.parametrize("emptied", ["by the data", "by the plan"])
+def test_silver_with_no_rows_gives_empty_gold(spark, scratch, emptied):
+    nothing = F.col("id") == "no such id" if emptied == "by the data" else F.lit(False)
+    rows = parse_bronze_lines(_lines(spark)).where(nothing)
+    result = medallion_silver(rows, f"{scratch}/silver")
+    assert result.bronze_rows == 0
+    gold = silver_to_gold(spark, result, f"{scratch}/gold", "2024-01-03")
+    assert gold.count() == 0
+    assert read_gold(spark, f"{scratch}/gold").count() == 0
