@@ -20,7 +20,7 @@ from brewlake.operators.aggregates import count_by, log_preview
 from brewlake.operators.cleaning import clean, empty_as_null
 from brewlake.functions.json import array_size
 from brewlake.operators.pages import COMPLETE, distinct_pages, explode_records, landed_pages, record_fields, run_outcomes
-from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, DATE_COLUMN, GOLD_KEYS, LOCATION_COLUMNS
+from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, DATE_COLUMN, GOLD_KEYS, LOCATION_COLUMNS, with_record_fields
 from brewlake.sinks.bronze import write_bronze_text
 from brewlake.sinks.gold import write_snapshot
 from brewlake.sinks.silver import write_silver
@@ -293,7 +293,7 @@ def run_bronze_rows(runs: DataFrame, pages: DataFrame, files: DataFrame, lines:
     file_only_runs = sources.where(F.col("source") == "files").select("run_id")
     texts_from_files = lines.join(file_owner.join(file_only_runs, "run_id"), "file_path").select("run_id", "line")
     texts = texts_from_pages.unionByName(texts_from_files)
-    schema = infer_line_schema(texts)
+    schema = with_record_fields(infer_line_schema(texts))
     rows = parse_bronze_lines(texts, schema, keep=("run_id",))
     return rows, sources
 
@@ -323,7 +323,11 @@ def replay_run_history(spark: SparkSession, runs: DataFrame, pages: DataFrame, f
     winners.write.parquet(staged)
     winners = spark.read.parquet(staged)
     silver = _run_silver(rows.join(winners, "run_id"))
-    counts = count_by(silver, (DATE_COLUMN, *GOLD_KEYS))
+    # The counts are small (dates x types x states); staging them lets the
+    # dates with rows be known without reading the gold root back.
+    counts_dir = new_work_dir(spark, "replay-counts")
+    count_by(silver, (DATE_COLUMN, *GOLD_KEYS)).write.parquet(counts_dir)
+    counts = spark.read.parquet(counts_dir)
     (
         counts.select(*GOLD_KEYS, COUNT_COLUMN, DATE_COLUMN)
         .repartition(DATE_COLUMN)
@@ -332,10 +336,10 @@ def replay_run_history(spark: SparkSession, runs: DataFrame, pages: DataFrame, f
         .partitionBy(DATE_COLUMN)
         .parquet(gold_root)
     )
-    written = {r[DATE_COLUMN] for r in read_gold(spark, gold_root).select(DATE_COLUMN).distinct().collect()}
+    with_rows = {r[DATE_COLUMN] for r in counts.select(DATE_COLUMN).distinct().collect()}
     empty = spark.createDataFrame([], "brewery_type string, state string, brewery_count long")
     for row in winners.select(DATE_COLUMN).collect():
-        if row[DATE_COLUMN] not in written:
+        if row[DATE_COLUMN] not in with_rows:
             write_snapshot(empty, gold_root, row[DATE_COLUMN])
     return read_gold(spark, gold_root)
 

@@ -100,3 +100,15 @@ def conform_records(df, keep_corrupt: bool = True, leading: tuple[str, ...] = ()
     if keep_corrupt:
         cols.append(F.col(CORRUPT_COLUMN) if CORRUPT_COLUMN in present else F.lit(None).cast("string").alias(CORRUPT_COLUMN))
     return df.select(*cols)
+
+
+def with_record_fields(schema: T.StructType) -> T.StructType:
+    """``schema`` plus any of the lake's record fields it lacks, in the lake's column order.
+
+    For jobs over many runs at once: a run whose lines never carry a field still
+    has that column, as NULL, and the other runs' types are kept.
+    """
+    by_name = {f.name: f for f in schema.fields}
+    for f in FULL_RECORD_SCHEMA.fields:
+        by_name.setdefault(f.name, f)
+    return T.StructType([by_name[n] for n in ordered_record_columns(list(by_name))])

@@ -136,3 +136,50 @@ def test_run_audit_matches_bruteforce(spark, data_root, scale):
         )
     got = rows_of(jobs.run_audit(spark, catalog))
     assert got == sorted(expected, key=repr)
+
+
+def test_replay_replaces_stale_snapshots_of_its_dates(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from brewlake.plans.medallion import replay_run_history
+    from brewlake.sinks.gold import write_snapshot
+    from brewlake.sources.catalog import read_table
+
+    catalog = str(data_root / "sf0.01")
+    root = str(tmp_path / "gold")
+    # An earlier, made-up snapshot under a date that a run of the tables also uses, and one under a date none uses.
+    stale = spark.createDataFrame([("stale", "stale", 99)], "brewery_type string, state string, brewery_count long")
+    runs = read_table(spark, catalog, "extract_runs")
+    date = runs.where(F.col("execution_date").isNotNull()).orderBy("run_id").first()["execution_date"]
+    write_snapshot(stale, root, date)
+    write_snapshot(stale, root, "2020-01-01")
+    got = replay_run_history(
+        spark, runs, read_table(spark, catalog, "api_pages"), read_table(spark, catalog, "bronze_files"),
+        read_table(spark, catalog, "bronze_lines"), root,
+    )
+    stale_dates = {r["execution_date"].isoformat() for r in got.where(F.col("brewery_type") == "stale").collect()}
+    assert stale_dates == {"2020-01-01"}
+
+
+def test_replay_empties_a_date_whose_last_run_has_no_rows(spark, tmp_path):
+    import datetime
+
+    from brewlake.plans.medallion import replay_run_history
+    from brewlake.sinks.gold import write_snapshot
+
+    # A made-up catalog: one run whose only file holds records without a city.
+    started = datetime.datetime(2026, 1, 1, 12, 0, tzinfo=datetime.timezone.utc)
+    runs = spark.createDataFrame(
+        [(1, "2026-01-01", started, 50, "manual")],
+        "run_id long, execution_date string, started_at timestamp, per_page int, triggered_by string",
+    )
+    pages = spark.createDataFrame([], "run_id long, page long, status int, body string, fetched_at timestamp, elapsed_ms int")
+    files = spark.createDataFrame([("f1", 1, started, "extract")], "file_path string, run_id long, landed_at timestamp, writer string")
+    lines = spark.createDataFrame(
+        [("f1", 1, '{"id":"1","country":"C","state":"S"}'), ("f1", 2, "broken")], "file_path string, line_no long, line string"
+    )
+    root = str(tmp_path / "gold")
+    stale = spark.createDataFrame([("stale", "stale", 99)], "brewery_type string, state string, brewery_count long")
+    write_snapshot(stale, root, "2026-01-01")
+    got = replay_run_history(spark, runs, pages, files, lines, root)
+    assert got.count() == 0
