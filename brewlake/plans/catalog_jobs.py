@@ -16,7 +16,7 @@ from brewlake.operators import arrivals, pages as page_ops, profiling, quarantin
 from brewlake.operators.aggregates import count_by, preview, with_run_date
 from brewlake.operators.cleaning import dedup_rows, require_not_null
 from brewlake.plans import medallion
-from brewlake.schema import LANDED_SCHEMA, conform_records
+from brewlake.schema import LANDED_SCHEMA, RECORD_SCHEMA, conform_records
 from brewlake.sinks.bronze import write_bronze
 from brewlake.sinks.gold import write_snapshot
 from brewlake.sinks.storage import new_work_dir
@@ -72,8 +72,13 @@ def located_bronze_rows(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def fixed_extract_to_silver(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Silver from the fixed extract file only, as stored and read back."""
-    return _silver_columns(build_silver(spark, catalog_dir, FIXED_EXTRACT_FILE).read(spark))
+    """Silver from the fixed extract file only, as stored and read back.
+
+    The fixed file is written by the API extract, whose records have the
+    sixteen fields; fields only other writers use appear only if its lines carry them.
+    """
+    silver = build_silver(spark, catalog_dir, FIXED_EXTRACT_FILE).read(spark)
+    return conform_records(silver, keep_corrupt=False, fields=RECORD_SCHEMA)
 
 
 def bronze_area_to_silver(spark: SparkSession, catalog_dir: str) -> DataFrame:

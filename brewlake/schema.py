@@ -82,8 +82,8 @@ def ordered_record_columns(columns: list[str], corrupt: str = CORRUPT_COLUMN) ->
     return head + extra + rest + tail
 
 
-def conform_records(df, keep_corrupt: bool = True, leading: tuple[str, ...] = ()):
-    """Give record rows the lake's full record columns, in order, whatever the input held.
+def conform_records(df, keep_corrupt: bool = True, leading: tuple[str, ...] = (), fields: T.StructType = FULL_RECORD_SCHEMA):
+    """Give record rows the record columns of ``fields``, in order, whatever the input held.
 
     A field no line carried becomes a typed NULL column, so results keep one
     schema whichever files were read. Other fields follow by name, and the
@@ -93,9 +93,9 @@ def conform_records(df, keep_corrupt: bool = True, leading: tuple[str, ...] = ()
 
     present = set(df.columns)
     cols = [F.col(c) for c in leading]
-    for f in FULL_RECORD_SCHEMA.fields:
+    for f in fields.fields:
         cols.append(F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name))
-    known = set(leading) | set(FULL_RECORD_SCHEMA.fieldNames()) | {CORRUPT_COLUMN}
+    known = set(leading) | set(fields.fieldNames()) | {CORRUPT_COLUMN}
     cols += [F.col(c) for c in sorted(present - known)]
     if keep_corrupt:
         cols.append(F.col(CORRUPT_COLUMN) if CORRUPT_COLUMN in present else F.lit(None).cast("string").alias(CORRUPT_COLUMN))
