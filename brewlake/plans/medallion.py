@@ -24,7 +24,7 @@ from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, DATE_COLUMN, GOLD_KEYS
 from brewlake.sinks.bronze import write_bronze_text
 from brewlake.sinks.gold import write_snapshot
 from brewlake.sinks.silver import write_silver
-from brewlake.sinks.storage import cut_lineage, new_work_dir
+from brewlake.sinks.storage import cut_lineage, new_work_dir, observed_rows
 from brewlake.sources.bronze import infer_line_schema, parse_bronze_lines, read_bronze
 from brewlake.sources.gold import read_gold, read_snapshot
 from brewlake.sources.silver import read_silver, silver_schema
@@ -147,23 +147,11 @@ def bronze_to_silver(bronze: DataFrame, silver_path: str, partition_cols: tuple[
     obs = Observation("bronze_read")
     counted = bronze.observe(obs, F.count(F.lit(1)).alias("rows"))
     write_silver(clean(counted, partition_cols), silver_path, partition_cols)
-    rows = _observed_rows(obs)
+    rows = observed_rows(obs)
     log.info("bronze rows read: %s", rows)
     return SilverResult(silver_path, silver_schema(bronze.schema, partition_cols), rows)
 
 
-def _observed_rows(obs: Observation) -> int:
-    """The row count an observation collected during a finished write.
-
-    When the optimizer proved the input empty, the observing node is removed
-    with the rest of the plan and no metrics arrive; nothing was read then.
-    """
-    try:
-        return int(obs.get.get("rows", 0))
-    except Exception:
-        return 0
-
-
 def bronze_files_to_silver(spark: SparkSession, bronze_paths: str | list[str], silver_path: str, schema: T.StructType | None = None) -> SilverResult:
     """The file-based flow: read JSON-lines files (schema inferred unless given), clean, write silver."""
     return bronze_to_silver(read_bronze(spark, bronze_paths, schema), silver_path)

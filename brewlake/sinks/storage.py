@@ -95,3 +95,21 @@ def publish(spark: SparkSession, staged: str, target: str) -> str | None:
             fs.rename(jvm.org.apache.hadoop.fs.Path(moved), tgt)
         raise OSError(f"could not publish {staged} as {target}")
     return moved
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at ``path`` (a marker)."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
+def observed_rows(obs, name: str = "rows") -> int:
+    """The row count an observation collected during a finished write.
+
+    When the optimizer proved the input empty, the observing node is removed
+    with the rest of the plan and no metrics arrive; nothing was written then.
+    """
+    try:
+        return int(obs.get.get(name, 0))
+    except Exception:
+        return 0

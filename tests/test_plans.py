@@ -98,6 +98,8 @@ def test_latest_snapshot_opens_only_its_date(spark, scratch):
     write_snapshot(rows.withColumn("brewery_count", F.lit(5).cast("long")), root, "2026-02-01")
     write_snapshot(rows.limit(0), root, "2026-03-01")
     _plant_garbage(f"{root}/execution_date=2026-01-01")
+    # The newer, empty snapshot is passed over from its marker, without opening its files.
+    _plant_garbage(f"{root}/execution_date=2026-03-01")
     latest = gold_source.latest_snapshot(spark, root)
     assert "PartitionFilters: [isnotnull(execution_date" in plan(latest)
     assert [(r["execution_date"].isoformat(), r["brewery_count"]) for r in latest.collect()] == [("2026-02-01", 5)]
