@@ -157,3 +157,17 @@ def test_page_bodies_parse_once_when_flattened(spark, catalog):
     assert text.count("from_json(") == 2
     assert text.count("json_array_length(") == 0
 
+
+
+def test_later_minimum_spans_partitions(spark):
+    from brewlake.operators.arrivals import later_minimum
+
+    values = [(i, (i * 7919) % 1000) for i in range(500)]
+    df = spark.createDataFrame(values, "k long, v long").repartition(7)
+    expected = {k: min((v for j, v in values if j > k), default=None) for k, _ in values}
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        got = {r["k"]: r["m"] for r in later_minimum(df, "v", ("k",), "m").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert got == expected
