@@ -86,3 +86,55 @@ def test_page_size_does_not_change_gold(spark, records, per_page):
     assert _gold(spark, texts) == _gold(spark, [json.dumps(r) for r in records])
     fields = record_fields(landed)
     assert fields.count() == len(records)
+
+
+# Page answers a source can give, by kind; bodies are made up for the test.
+ANSWERS = {
+    "records": (200, '[{"id": "a"}, {"id": "b"}]'),
+    "one": (200, '[{"id": "c"}]'),
+    "empty": (200, "[]"),
+    "spaced": (200, " [ \n ] "),
+    "object": (200, "{}"),
+    "null": (200, "null"),
+    "error_object": (200, '{"error": "x"}'),
+    "cut": (200, '[{"id": "a"'),
+    "no_body": (200, None),
+    "server": (500, '{"message": "Internal Server Error"}'),
+    "slow": (429, "slow down"),
+    "no_content": (204, None),
+}
+ENDS = {"empty", "spaced", "object", "null"}
+ARRAYS = {"records": 2, "one": 1, "empty": 0, "spaced": 0}
+
+
+def _expected_outcome(pages: dict[int, str]):
+    """The rules, read directly: pages maps page number to answer kind."""
+    ends = [p for p, kind in pages.items() if kind in ENDS]
+    end = min(ends) if ends else None
+    limit = end if end is not None else max(pages) + 1
+    bad = [p for p in range(1, limit) if p not in pages or pages[p] not in ARRAYS]
+    if bad:
+        first = min(bad)
+        status = ANSWERS[pages[first]][0] if first in pages else None
+        return ("failed", end, first, status, 0, 0)
+    if end is None:
+        return ("unfinished", None, None, None, 0, 0)
+    return ("complete", end, None, None, end - 1, sum(ARRAYS[pages[p]] for p in range(1, end)))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    runs=st.lists(
+        st.dictionaries(st.integers(1, 8), st.sampled_from(sorted(ANSWERS)), min_size=1, max_size=8),
+        min_size=1,
+        max_size=6,
+    ),
+    copies=st.integers(1, 2),
+)
+def test_run_outcomes_follow_the_rules(spark, runs, copies):
+    rows = [
+        (run_id, page, *ANSWERS[kind]) for run_id, pages in enumerate(runs) for page, kind in pages.items() for _ in range(copies)
+    ]
+    captured = spark.createDataFrame(rows, "run_id long, page long, status int, body string")
+    got = {r["run_id"]: tuple(r)[1:] for r in run_outcomes(captured).collect()}
+    assert got == {run_id: _expected_outcome(pages) for run_id, pages in enumerate(runs)}
