@@ -16,17 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.functions.dates import check_run_date, resolve_run_date, run_date_is_valid
+from brewlake.functions.json import array_size
 from brewlake.operators.aggregates import count_by, log_preview
 from brewlake.operators.cleaning import clean, empty_as_null
-from brewlake.functions.json import array_size
 from brewlake.operators.pages import COMPLETE, distinct_pages, explode_records, landed_pages, record_fields, run_outcomes
 from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, DATE_COLUMN, GOLD_KEYS, LOCATION_COLUMNS, with_record_fields
 from brewlake.sinks.bronze import write_bronze_text
 from brewlake.sinks.gold import write_snapshot
 from brewlake.sinks.silver import write_silver
-from brewlake.sinks.storage import cut_lineage, new_work_dir, observed_rows
+from brewlake.sinks.storage import cut_lineage, exists, new_work_dir, observed_rows
 from brewlake.sources.bronze import infer_line_schema, parse_bronze_lines, read_bronze
 from brewlake.sources.gold import read_gold, read_snapshot
+from brewlake.sources.pages import PageSource, fetch_pages
 from brewlake.sources.silver import read_silver, silver_schema
 
 log = logging.getLogger("brewlake")
@@ -80,7 +81,7 @@ def page_counts(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def ingest_in_waves(
     spark: SparkSession,
-    source,
+    source: PageSource,
     run_ids: list[int],
     bronze_path: str,
     work_dir: str,
@@ -98,8 +99,6 @@ def ingest_in_waves(
     that fail publish nothing. Returns the landed records (run_id, page, pos,
     fields) of all complete runs once every run is settled, else ``None``.
     """
-    from brewlake.sources.pages import fetch_pages
-
     result = fetch_pages(spark, source, run_ids, work_dir, wave_size, max_pages, max_waves, raise_on_failure=False)
     if not result.finished:
         return None
@@ -116,8 +115,6 @@ def ingest_in_waves(
 
 
 def _has_success(spark: SparkSession, path: str) -> bool:
-    from brewlake.sinks.storage import exists
-
     return exists(spark, f"{path}/_SUCCESS")
 
 
@@ -226,7 +223,7 @@ def full_refresh(spark: SparkSession, runs: DataFrame, pages: DataFrame, lake_ro
 
 def extract_to_gold(
     spark: SparkSession,
-    source,
+    source: PageSource,
     lake_root: str,
     execution_date: str | _dt.date | None = None,
     run_id: int = 0,
@@ -241,8 +238,6 @@ def extract_to_gold(
     that bronze, and the counts replace the date's gold snapshot. Each stage
     reads what the previous one wrote. Returns the stored snapshot.
     """
-    from brewlake.sources.pages import fetch_pages
-
     date = check_run_date(execution_date)
     root = lake_root.rstrip("/")
     work = new_work_dir(spark, "extract")
