@@ -22,6 +22,9 @@ CASES = [
     ("fetched_pages", jobs.fetched_pages),
     ("record_audit", jobs.record_counts),
     ("writer_field_presence", jobs.field_profile_by_writer),
+    ("dated_brewery_counts", jobs.dated_gold_counts),
+    ("fixed_extract_gold", jobs.fixed_extract_to_gold),
+    ("rewritten_snapshots", jobs.snapshot_rewrites),
 ]
 
 
