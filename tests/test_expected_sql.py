@@ -25,11 +25,16 @@ CASES = [
     ("dated_brewery_counts", jobs.dated_gold_counts),
     ("fixed_extract_gold", jobs.fixed_extract_to_gold),
     ("rewritten_snapshots", jobs.snapshot_rewrites),
+    ("replayed_gold", jobs.replay_run_history),
+    ("replayed_gold", jobs.gold_history),
+    ("latest_gold", jobs.gold_latest),
+    ("gold_change", jobs.gold_snapshot_diff),
+    ("run_layer_counts", jobs.run_audit),
 ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
-@pytest.mark.parametrize("sql_name,job", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("sql_name,job", CASES, ids=[f"{c[0]}-{c[1].__name__}" for c in CASES])
 def test_job_matches_sql(spark, data_root, scale, sql_name, job):
     catalog = str(data_root / scale)
     got = job(spark, catalog)
