@@ -49,3 +49,21 @@ def test_silver_matches_sql(spark, data_root):
     con = duck_connection(catalog)
     expected = duck_rows(con, load_sql("silver_records"), [c for c in silver.columns if c != "tags"] + ["tags_json"])
     assert got == expected
+
+
+@pytest.mark.parametrize(
+    "job,wrap",
+    [
+        (jobs.bronze_rows, "SELECT * FROM ({sql})"),
+        (jobs.distinct_bronze_rows, "SELECT DISTINCT * FROM ({sql})"),
+        (jobs.located_bronze_rows, "SELECT * FROM ({sql}) WHERE country IS NOT NULL AND state IS NOT NULL AND city IS NOT NULL"),
+    ],
+    ids=["bronze_rows", "distinct_bronze_rows", "located_bronze_rows"],
+)
+def test_bronze_rows_match_sql(spark, data_root, job, wrap):
+    catalog = str(data_root / "sf0.01")
+    df = job(spark, catalog)
+    plain = [c for c in df.columns if c != "tags"]
+    got = rows_of(df.selectExpr(*plain, "to_json(tags) AS tags_json"))
+    sql = wrap.format(sql=load_sql("bronze_records"))
+    assert got == duck_rows(duck_connection(catalog), sql, plain + ["tags_json"])
