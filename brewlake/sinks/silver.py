@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brewlake.schema import LOCATION_COLUMNS
+from brewlake.sources.silver import read_silver
 
 
 class MissingPartitionColumn(ValueError):
@@ -45,3 +46,14 @@ def write_silver(df: DataFrame, path: str, partition_cols: tuple[str, ...] = LOC
             spark.conf.unset(key)
         else:
             spark.conf.set(key, previous)
+
+
+def compact_silver(spark, source_path: str, schema, target_path: str, partition_cols: tuple[str, ...] = LOCATION_COLUMNS) -> None:
+    """Rewrite a silver layer into ``target_path`` with about one file per directory.
+
+    A layer a stream appends to gains files with every batch; this reads it
+    (through the stream's commit log, so only committed files) and writes it
+    anew with :func:`write_silver`. Readers switch to ``target_path`` when it is
+    complete; the source layer is left as it is.
+    """
+    write_silver(read_silver(spark, source_path, schema), target_path, partition_cols)

@@ -82,8 +82,7 @@ def start_silver_stream(
     checkpoint carries on where the last committed batch ended. Bad lines go to
     ``quarantine_path`` with the file they came from. Streaming into a
     partitioned layout still adds files with every batch; compact the layer
-    from time to time by rewriting it to a new path with
-    :func:`brewlake.sinks.silver.write_silver`.
+    from time to time with :func:`brewlake.sinks.silver.compact_silver`.
     """
     rows = streamed_rows(landed_lines(spark, landing, max_files_per_trigger), schema)
 

@@ -71,3 +71,20 @@ def test_running_counts_end_equal_to_batch_counts(spark, tmp_path):
         start_gold_count_stream(spark, str(landing), counts, cp, max_files_per_trigger=1).awaitTermination()
     got = rows_of(spark.read.parquet(counts))
     assert got == sorted([("micro", "S", 2), ("pub", None, 1)], key=repr)
+
+
+def test_compaction_keeps_rows_and_merges_files(spark, tmp_path):
+    from brewlake.sinks.silver import compact_silver
+
+    landing, silver = tmp_path / "landing", str(tmp_path / "silver")
+    for i in range(len(FILES)):
+        _land(landing, i)
+    start_silver_stream(spark, str(landing), silver, str(tmp_path / "cp"), max_files_per_trigger=1).wait()
+    compacted = str(tmp_path / "compacted")
+    compact_silver(spark, silver, silver_schema(FULL_RECORD_SCHEMA), compacted)
+    assert rows_of(_silver(spark, compacted)) == rows_of(_silver(spark, silver))
+
+    def dirs(root):
+        return [p.parent for p in pathlib.Path(root).rglob("*.parquet")]
+
+    assert len(dirs(compacted)) == len(set(dirs(compacted))) <= len(dirs(silver))
