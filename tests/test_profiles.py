@@ -76,3 +76,51 @@ def test_file_counts_cover_every_silver_row(spark, data_root):
     counts = file_counts(silver)
     assert counts.agg(F.sum("n_rows")).first()[0] == silver.count()
     assert counts.where(F.col("n_files") < 1).count() == 0
+
+
+def _good_records(catalog):
+    import json
+
+    import pyarrow.parquet as pq
+
+    out = []
+    for row in pq.read_table(f"{catalog}/bronze_lines.parquet").to_pylist():
+        try:
+            value = json.loads(row["line"])
+        except ValueError:
+            continue
+        if isinstance(value, dict):
+            out.append((row, value))
+    return out
+
+
+def test_conflicting_versions_match_python(spark, data_root):
+    import json
+
+    catalog = str(data_root / "sf0.01")
+    versions = defaultdict(set)
+    for _, rec in _good_records(catalog):
+        if rec.get("id") is None:
+            continue
+        canon = tuple(sorted((k, json.dumps(v, sort_keys=True)) for k, v in rec.items() if v is not None))
+        versions[rec["id"]].add(canon)
+    expected = []
+    for rid, vs in versions.items():
+        if len(vs) < 2:
+            continue
+        as_dicts = [dict(v) for v in vs]
+        for field in set().union(*as_dicts):
+            n = len({d.get(field) for d in as_dicts})
+            if n >= 2:
+                expected.append((rid, field, n))
+    got = rows_of(jobs.conflicting_versions(spark, catalog))
+    assert got == sorted(expected, key=repr)
+    assert got
+
+
+def test_silver_for_state_is_exactly_that_state(spark, data_root):
+    catalog = str(data_root / "sf0.01")
+    whole = jobs.bronze_area_to_silver(spark, catalog)
+    expected = rows_of(whole.where((F.col("country") == "Arvenland") & (F.col("state") == "Vellmora")))
+    got = rows_of(jobs.silver_for_state(spark, catalog))
+    assert got == expected and got
