@@ -3,6 +3,7 @@
 import json
 import pathlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from brewlake.schema import FULL_RECORD_SCHEMA
@@ -32,12 +33,19 @@ def _silver(spark, path):
 EXPECTED_IDS = ["1", "2", "4"]
 
 
-def test_stream_dedups_across_files_and_batches(spark, tmp_path):
+@pytest.mark.parametrize("dedup_within", [None, "1 hour"])
+def test_stream_dedups_across_files_and_batches(spark, tmp_path, dedup_within):
     landing = tmp_path / "landing"
     for i in range(len(FILES)):
         _land(landing, i)
     stream = start_silver_stream(
-        spark, str(landing), str(tmp_path / "silver"), str(tmp_path / "cp"), str(tmp_path / "bad"), max_files_per_trigger=1
+        spark,
+        str(landing),
+        str(tmp_path / "silver"),
+        str(tmp_path / "cp"),
+        str(tmp_path / "bad"),
+        max_files_per_trigger=1,
+        dedup_within=dedup_within,
     )
     stream.wait()
     silver = _silver(spark, str(tmp_path / "silver"))
@@ -64,11 +72,14 @@ def test_files_outside_the_commit_log_are_not_read(spark, tmp_path):
     assert sorted(r["id"] for r in _silver(spark, str(silver)).collect()) == ["1", "2"]
 
 
-def test_running_counts_end_equal_to_batch_counts(spark, tmp_path):
+@pytest.mark.parametrize("dedup_within", [None, "1 hour"])
+def test_running_counts_end_equal_to_batch_counts(spark, tmp_path, dedup_within):
     landing, counts, cp = tmp_path / "landing", str(tmp_path / "counts"), str(tmp_path / "cp")
     for i in range(len(FILES)):
         _land(landing, i)
-        start_gold_count_stream(spark, str(landing), counts, cp, max_files_per_trigger=1).awaitTermination()
+        start_gold_count_stream(
+            spark, str(landing), counts, cp, max_files_per_trigger=1, dedup_within=dedup_within
+        ).awaitTermination()
     got = rows_of(spark.read.parquet(counts))
     assert got == sorted([("micro", "S", 2), ("pub", None, 1)], key=repr)
 
