@@ -50,7 +50,8 @@ def ingest_to_bronze(spark: SparkSession, pages: DataFrame, bronze_path: str, ru
 
     Each record of each page before the run's end becomes one line under
     ``<bronze_path>/run_id=<id>/``, as the JSON text of the record, nulls and
-    non-ASCII text kept. Only runs that completed are written, and each one
+    non-ASCII text kept. Records per page, the empty page with 0, go to
+    ``<bronze_path>/_page_counts/run_id=<id>/``. Only runs that completed are written, and each one
     replaces only its own earlier directory when the write commits; a run that
     failed or never finished keeps whatever bronze it had. ``run_ids`` limits
     the runs considered.
@@ -62,12 +63,25 @@ def ingest_to_bronze(spark: SparkSession, pages: DataFrame, bronze_path: str, ru
     explode_records(landed_pages(pages, outcomes)).write.parquet(staged)
     landed = spark.read.parquet(staged)
     write_bronze_text(landed.select("run_id", F.col("record").alias("value")), bronze_path, ("run_id",))
-    # One line per run reaches the log; the per-page counts stay a table (see ``page_counts``).
+    # Records per page, the empty page included, are kept as a small table beside
+    # bronze (one directory per run, replaced with the run); one line per run is logged.
+    (
+        page_counts(pages, outcomes)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id")
+        .parquet(f"{bronze_path}/{PAGE_COUNTS_DIR}")
+    )
     for row in outcomes.where(F.col("outcome") == COMPLETE).select("run_id", "end_page", "n_records").collect():
         log.info("run %s: %s records on %s pages before the empty page", row["run_id"], row["n_records"], row["end_page"] - 1)
     return IngestResult(outcomes, record_fields(landed), bronze_path)
 
 
+# Where an ingest keeps its records-per-page table, beside the runs' bronze;
+# the leading underscore keeps it out of bronze reads.
+PAGE_COUNTS_DIR = "_page_counts"
+
+
 def page_counts(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Audit rows of records per page for complete runs, the ending page included with 0."""
     done = outcomes.where(F.col("outcome") == COMPLETE).select("run_id", "end_page")
