@@ -138,3 +138,35 @@ def test_run_outcomes_follow_the_rules(spark, runs, copies):
     captured = spark.createDataFrame(rows, "run_id long, page long, status int, body string")
     got = {r["run_id"]: tuple(r)[1:] for r in run_outcomes(captured).collect()}
     assert got == {run_id: _expected_outcome(pages) for run_id, pages in enumerate(runs)}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    runs=st.lists(
+        st.dictionaries(st.integers(1, 7), st.sampled_from(sorted(ANSWERS)), min_size=1, max_size=7),
+        min_size=1,
+        max_size=4,
+    ),
+    wave_size=st.integers(1, 3),
+)
+def test_waves_end_where_the_rules_end(spark, tmp_path_factory, runs, wave_size):
+    from brewlake.sources.pages import CapturedPages, fetch_pages
+
+    rows = [(run_id, page, *ANSWERS[kind]) for run_id, pages in enumerate(runs) for page, kind in pages.items()]
+    captured = spark.createDataFrame(rows, "run_id long, page long, status int, body string")
+    work = str(tmp_path_factory.mktemp("waves"))
+    result = fetch_pages(spark, CapturedPages(captured), list(range(len(runs))), work, wave_size, max_pages=12, raise_on_failure=False)
+    ends = {r["run_id"]: r["end_page"] for r in result.runs.where(F.col("failed").isNull()).collect()}
+    expected = {run_id: _expected_outcome(pages) for run_id, pages in enumerate(runs)}
+    assert ends == {run_id: e[1] for run_id, e in expected.items() if e[0] == "complete"}
+    got_pages = rows_of(result.pages, ["run_id", "page", "n_records"])
+    want_pages = sorted(
+        (
+            (run_id, page, 0 if page == e[1] else ARRAYS[runs[run_id][page]])
+            for run_id, e in expected.items()
+            if e[0] == "complete"
+            for page in range(1, e[1] + 1)
+        ),
+        key=repr,
+    )
+    assert got_pages == want_pages
