@@ -182,3 +182,10 @@ def test_captured_source_pushes_wave_bounds_to_the_scan(spark, catalog):
     pushed = text.split("PushedFilters:")[1].split("\n")[0]
     assert "In(run_id" in pushed or "EqualTo(run_id" in pushed
     assert "GreaterThanOrEqual(page,1)" in pushed and "LessThanOrEqual(page,64)" in pushed
+
+
+@pytest.mark.parametrize("name", ["field_profile", "id_versions", "conflicting_versions", "bad_lines", "rejected_locations"])
+def test_line_jobs_scan_and_parse_the_lines_once(spark, catalog, name):
+    text = plan(_frames(spark, catalog)[name])
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
+    assert text.count("from_json(") == 1
