@@ -263,7 +263,9 @@ def extract_to_gold(
     return silver_to_gold(spark, silver, f"{root}/gold", date).select(*GOLD_KEYS, COUNT_COLUMN, DATE_COLUMN)
 
 
-def run_bronze_rows(runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def run_bronze_rows(
+    runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame, schema: T.StructType | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Every run's bronze rows at once, and each run's source.
 
     A run with captured pages has the records of its landed pages, if it
@@ -290,7 +292,8 @@ def run_bronze_rows(runs: DataFrame, pages: DataFrame, files: DataFrame, lines:
     file_only_runs = sources.where(F.col("source") == "files").select("run_id")
     texts_from_files = lines.join(file_owner.join(file_only_runs, "run_id"), "file_path").select("run_id", "line")
     texts = texts_from_pages.unionByName(texts_from_files)
-    schema = with_record_fields(infer_line_schema(texts))
+    # Inferring the schema costs one more pass over the texts; a declared schema skips it.
+    schema = with_record_fields(schema if schema is not None else infer_line_schema(texts))
     rows = parse_bronze_lines(texts, schema, keep=("run_id",))
     return rows, sources
 
@@ -300,7 +303,15 @@ def _run_silver(rows: DataFrame) -> DataFrame:
     return empty_as_null(clean(rows))
 
 
-def replay_run_history(spark: SparkSession, runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame, gold_root: str) -> DataFrame:
+def replay_run_history(
+    spark: SparkSession,
+    runs: DataFrame,
+    pages: DataFrame,
+    files: DataFrame,
+    lines: DataFrame,
+    gold_root: str,
+    schema: T.StructType | None = None,
+) -> DataFrame:
     """Rebuild the gold history as if every run had been replayed in start order.
 
     Each run builds silver from its own bronze only and its counts replace its
@@ -309,7 +320,7 @@ def replay_run_history(spark: SparkSession, runs: DataFrame, pages: DataFrame, f
     is invalid write nothing. All runs are computed together in one job, not one
     job per run; a winning run without rows leaves its date empty.
     """
-    rows, sources = run_bronze_rows(runs, pages, files, lines)
+    rows, sources = run_bronze_rows(runs, pages, files, lines, schema)
     eligible = (
         runs.join(sources, "run_id")
         .where(F.col("page_ok") & run_date_is_valid("execution_date"))
@@ -341,14 +352,16 @@ def replay_run_history(spark: SparkSession, runs: DataFrame, pages: DataFrame, f
     return read_gold(spark, gold_root)
 
 
-def run_audit(runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+def run_audit(
+    runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame, schema: T.StructType | None = None
+) -> DataFrame:
     """Per extract run, the row counts through the layers: bronze, bad, distinct, silver, gold groups.
 
     A run whose pages failed has NULL counts; a run with neither pages nor files
     has zeros. Bronze rows are grouped once into distinct rows with their number
     of copies; that smaller table is stored and every count is read from it.
     """
-    rows, sources = run_bronze_rows(runs, pages, files, lines)
+    rows, sources = run_bronze_rows(runs, pages, files, lines, schema)
     distinct = cut_lineage(rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies")))
     located = F.col("country").isNotNull() & F.col("state").isNotNull() & F.col("city").isNotNull()
     per_run = distinct.groupBy("run_id").agg(

@@ -183,3 +183,15 @@ def test_replay_empties_a_date_whose_last_run_has_no_rows(spark, tmp_path):
     write_snapshot(stale, root, "2026-01-01")
     got = replay_run_history(spark, runs, pages, files, lines, root)
     assert got.count() == 0
+
+
+def test_declared_schema_gives_the_same_history(spark, data_root, tmp_path):
+    from brewlake.plans.medallion import replay_run_history
+    from brewlake.schema import FULL_RECORD_SCHEMA
+    from brewlake.sources.catalog import read_table
+
+    catalog = str(data_root / "sf0.01")
+    tables = [read_table(spark, catalog, n) for n in ("extract_runs", "api_pages", "bronze_files", "bronze_lines")]
+    inferred = replay_run_history(spark, *tables, str(tmp_path / "a"))
+    declared = replay_run_history(spark, *tables, str(tmp_path / "b"), schema=FULL_RECORD_SCHEMA)
+    assert rows_of(declared) == rows_of(inferred)
