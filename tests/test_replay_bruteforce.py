@@ -195,3 +195,18 @@ def test_declared_schema_gives_the_same_history(spark, data_root, tmp_path):
     inferred = replay_run_history(spark, *tables, str(tmp_path / "a"))
     declared = replay_run_history(spark, *tables, str(tmp_path / "b"), schema=FULL_RECORD_SCHEMA)
     assert rows_of(declared) == rows_of(inferred)
+
+
+def test_run_dates_ignore_the_session_time_zone(spark, data_root):
+    catalog = str(data_root / "sf0.1")
+    in_utc = rows_of(jobs.validate_run_dates(spark, catalog))
+    # A run started shortly after midnight UTC is still on the previous day in this zone.
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = rows_of(jobs.validate_run_dates(spark, catalog))
+        replayed = rows_of(jobs.replay_run_history(spark, catalog))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == in_utc
+    assert any(r[1] is None for r in in_utc), "a run without a date falls back to its start"
+    assert replayed == rows_of(jobs.replay_run_history(spark, catalog))
