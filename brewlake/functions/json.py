@@ -37,9 +37,25 @@ def record_map(text: str | Column) -> Column:
     return F.from_json(_col(text), "map<string,string>")
 
 
+def ends_as_object(text: str | Column) -> Column:
+    """True when the text, trailing white space aside, ends with ``}``.
+
+    The JSON parser stops after the first complete value, so ``{"a": 1} junk``
+    would parse; this cheap test rejects such trailing text. (Two objects on one
+    line, ``{...}{...}``, still pass it.)
+    """
+    trimmed = F.rtrim(_col(text), F.lit(" \t\r\n"))
+    return F.coalesce(trimmed.endswith("}"), F.lit(False))
+
+
+def object_map(text: str | Column) -> Column:
+    """:func:`record_map` of a line that also ends as an object, else NULL."""
+    return F.when(ends_as_object(text), record_map(text))
+
+
 def is_record(text: str | Column) -> Column:
     """True when the line is one JSON object, outer white space aside."""
-    return record_map(text).isNotNull() & ~is_blank(text)
+    return object_map(text).isNotNull() & ~is_blank(text)
 
 
 def canonical_record(m: str | Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brewlake.functions.json import is_blank, is_record, record_map
+from brewlake.functions.json import is_blank, is_record, object_map
 from brewlake.schema import LOCATION_COLUMNS
 
 
@@ -20,7 +20,7 @@ def bad_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
 def good_records(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("file_path", "line_no")) -> DataFrame:
     """Lines that are one JSON object, as ``keep`` columns plus the record map ``rec``."""
     # A generator output: the null test below does not become a second parse of the line.
-    parsed = lines.select(*keep, F.explode(F.array(record_map(line_col))).alias("rec"))
+    parsed = lines.select(*keep, F.explode(F.array(object_map(line_col))).alias("rec"))
     return parsed.where(F.col("rec").isNotNull())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewlake.functions.json import is_blank
+from brewlake.functions.json import ends_as_object, is_blank
 from brewlake.schema import CORRUPT_COLUMN, ordered_record_columns, with_corrupt_column
 
 
@@ -84,7 +84,11 @@ def infer_line_schema(lines: DataFrame, line_col: str = "line") -> T.StructType:
     JSON text.
     """
     per_key = (
-        lines.select(F.explode(F.from_json(F.col(line_col), "map<string,variant>")).alias("key", "value"))
+        lines.select(
+            F.explode(F.when(ends_as_object(line_col), F.from_json(F.col(line_col), "map<string,variant>"))).alias(
+                "key", "value"
+            )
+        )
         .groupBy("key")
         .agg(F.expr("schema_of_variant_agg(value)").alias("type"))
         .collect()
@@ -113,7 +117,15 @@ def parse_bronze_lines(
     # The parse is the output of a generator, so a later filter on a record field
     # stays above it instead of being pushed down as a second parse of the line.
     parsed = F.from_json(F.col(line_col), full, _permissive(corrupt_column))
-    flat = lines.where(~is_blank(line_col)).select(*keep, F.inline(F.array(parsed)))
+    # Text after a complete object makes the line bad, as any other malformed line.
+    bad = F.struct(
+        *[
+            F.col(line_col).alias(f.name) if f.name == corrupt_column else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in full.fields
+        ]
+    )
+    checked = F.when(ends_as_object(line_col), parsed).otherwise(bad)
+    flat = lines.where(~is_blank(line_col)).select(*keep, F.inline(F.array(checked)))
     return flat.select(*keep, *ordered_record_columns([f.name for f in full.fields], corrupt_column))
 
 

@@ -178,3 +178,27 @@ def test_silver_with_no_rows_gives_empty_gold(spark, scratch, emptied):
     gold = silver_to_gold(spark, result, f"{scratch}/gold", "2024-01-03")
     assert gold.count() == 0
     assert read_gold(spark, f"{scratch}/gold").count() == 0
+
+
+def test_text_after_an_object_makes_a_line_bad(spark):
+    from brewlake.operators.profiling import field_profile
+    from brewlake.operators.quarantine import bad_lines, rejected_locations
+
+    # Made-up lines: a good record with trailing spaces, and the same record followed by stray text.
+    texts = ['{"id":"1","country":"C","state":"S","city":"c"}  \t', '{"id":"2","country":"C","state":"S"} x']
+    lines = spark.createDataFrame([("f", i, t) for i, t in enumerate(texts)], "file_path string, line_no long, line string")
+    rows = parse_bronze_lines(lines).collect()
+    assert sorted(((r["id"], r["_corrupt_record"]) for r in rows), key=repr) == sorted([("1", None), (None, texts[1])], key=repr)
+    assert [r["line_no"] for r in bad_lines(lines).collect()] == [1]
+    assert rejected_locations(lines).count() == 0
+    assert {r["field"]: r["n_present"] for r in field_profile(lines).collect()}["id"] == 1
+
+
+def test_declared_schema_with_its_own_corrupt_column(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("_corrupt_record", T.StringType()), T.StructField("id", T.StringType())])
+    # A made-up line with text after the object.
+    lines = spark.createDataFrame([('{"id":"1"} x',)], "line string")
+    row = parse_bronze_lines(lines, schema).first()
+    assert row["id"] is None and row["_corrupt_record"] == '{"id":"1"} x'
