@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from brewlake.functions.dates import resolve_run_date, run_date_is_valid
 from brewlake.operators import arrivals, pages as page_ops, profiling, quarantine
-from brewlake.operators.aggregates import count_by, preview, with_run_date
+from brewlake.operators.aggregates import count_by, preview, type_trends, with_run_date
 from brewlake.operators.cleaning import dedup_rows, require_not_null
 from brewlake.plans import medallion
 from brewlake.schema import LANDED_SCHEMA, RECORD_SCHEMA, conform_records
@@ -330,3 +330,9 @@ def extract_page_latency(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def silver_file_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Files and rows per silver directory after a full rebuild."""
     return profiling.file_counts(_silver(spark, catalog_dir))
+
+
+def gold_type_trends(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Breweries per type over all states for each date of the replayed gold history, with the change."""
+    root, _ = _replay(spark, catalog_dir)
+    return type_trends(gold_source.read_gold(spark, root))

@@ -210,3 +210,21 @@ def test_run_dates_ignore_the_session_time_zone(spark, data_root):
     assert elsewhere == in_utc
     assert any(r[1] is None for r in in_utc), "a run without a date falls back to its start"
     assert replayed == rows_of(jobs.replay_run_history(spark, catalog))
+
+
+def test_type_trends_match_python(spark, data_root):
+    from collections import defaultdict
+
+    catalog = str(data_root / "sf0.1")
+    history = jobs.replay_run_history(spark, catalog).collect()
+    totals = defaultdict(int)
+    for r in history:
+        totals[(r["execution_date"], r["brewery_type"])] += r["brewery_count"]
+    expected = []
+    for btype in {t for _, t in totals}:
+        dates = sorted(d for d, t in totals if t == btype)
+        for i, d in enumerate(dates):
+            change = None if i == 0 else totals[(d, btype)] - totals[(dates[i - 1], btype)]
+            expected.append((d.isoformat(), btype, totals[(d, btype)], change))
+    got = rows_of(jobs.gold_type_trends(spark, catalog))
+    assert got == sorted(expected, key=repr)
