@@ -10,7 +10,7 @@ Everything is built-in DataFrame functions; texts are matched by the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -96,6 +96,21 @@ def scan_history(versions: DataFrame, ledger: str, path: str = "path", text: str
     )
 
 
+def redacted(text: Column, spans: Column, mark: str = "[secret]") -> Column:
+    """The text with a mark in place of each span; spans that overlap get one. Null spans change nothing."""
+
+    def add(done, span):
+        kept = F.when(
+            span["start"] >= done["at"],
+            F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int")), F.lit(mark)),
+        ).otherwise(done["text"])
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), kept.alias("text"))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
+    rest = lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
+    return F.when(spans.isNull() | (F.size(spans) == 0), text).otherwise(F.aggregate(spans, start, add, rest))
+
+
 def span_digests(scanned: DataFrame) -> DataFrame:
     """Per document: matches of each kind, and its spans as kind:start:end, joined by commas, with their SHA-256."""
     kinds = F.array(*[F.lit(k) for k in RULES])
