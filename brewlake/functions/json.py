@@ -17,6 +17,15 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# JSON strings stand in double quotes.
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def _is_one_value(text: str | Column) -> Column:
+    """True when the text is one complete JSON value: the parser itself ignores what follows the first."""
+    return F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
+
+
 def strip_json_space(text: str | Column) -> Column:
     """``text`` without leading and trailing JSON white space."""
     return F.regexp_replace(_col(text), f"^{_JSON_WS}+|{_JSON_WS}+$", "")
@@ -34,23 +43,18 @@ def record_map(text: str | Column) -> Column:
     A key written with ``null`` maps to NULL, while an absent key is missing
     from the map, so presence and nullness stay apart.
     """
-    return F.from_json(_col(text), "map<string,string>")
-
+    return F.from_json(_col(text), "map<string,string>", STRICT)
 
-def ends_as_object(text: str | Column) -> Column:
-    """True when the text, trailing white space aside, ends with ``}``.
 
-    The JSON parser stops after the first complete value, so ``{"a": 1} junk``
-    would parse; this cheap test rejects such trailing text. (Two objects on one
-    line, ``{...}{...}``, still pass it.)
-    """
-    trimmed = F.rtrim(_col(text), F.lit(" \t\r\n"))
-    return F.coalesce(trimmed.endswith("}"), F.lit(False))
+def is_one_object(text: str | Column) -> Column:
+    """True when the text is one complete JSON object with nothing but white space around it."""
+    opens = F.ltrim(_col(text), F.lit(" \t\r\n")).startswith("{")
+    return F.coalesce(opens & _is_one_value(text), F.lit(False))
 
 
 def object_map(text: str | Column) -> Column:
-    """:func:`record_map` of a line that also ends as an object, else NULL."""
-    return F.when(ends_as_object(text), record_map(text))
+    """:func:`record_map` of a line that is one object, else NULL."""
+    return F.when(is_one_object(text), record_map(text))
 
 
 def is_record(text: str | Column) -> Column:
@@ -79,7 +83,7 @@ def is_empty_listing(body: str | Column) -> Column:
 
 def array_elements(body: str | Column) -> Column:
     """The elements of a JSON array body as JSON texts, or NULL unless the body is an array."""
-    return F.from_json(_col(body), "array<string>")
+    return F.from_json(_col(body), "array<string>", STRICT)
 
 
 def array_size(body: str | Column) -> Column:
@@ -87,4 +91,4 @@ def array_size(body: str | Column) -> Column:
 
     Counted by a streaming scan that skips over each element, without building it.
     """
-    return F.json_array_length(_col(body))
+    return F.when(_is_one_value(body), F.json_array_length(_col(body)))

@@ -21,7 +21,7 @@ from brewlake.operators.aggregates import count_by, log_preview
 from brewlake.operators.cleaning import clean, empty_as_null
 from brewlake.operators.pages import COMPLETE, distinct_pages, explode_records, landed_pages, record_fields, run_outcomes
 from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, DATE_COLUMN, GOLD_KEYS, LOCATION_COLUMNS, with_record_fields
-from brewlake.sinks.bronze import write_bronze_text
+from brewlake.sinks.bronze import write_bronze_text, write_empty_run
 from brewlake.sinks.gold import write_snapshot
 from brewlake.sinks.silver import write_silver
 from brewlake.sinks.storage import cut_lineage, exists, new_work_dir, observed_rows
@@ -73,6 +73,8 @@ def ingest_to_bronze(spark: SparkSession, pages: DataFrame, bronze_path: str, ru
         .parquet(f"{bronze_path}/{PAGE_COUNTS_DIR}")
     )
     for row in outcomes.where(F.col("outcome") == COMPLETE).select("run_id", "end_page", "n_records").collect():
+        if not row["n_records"]:
+            write_empty_run(spark, bronze_path, row["run_id"])
         log.info("run %s: %s records on %s pages before the empty page", row["run_id"], row["n_records"], row["end_page"] - 1)
     return IngestResult(outcomes, record_fields(landed), bronze_path)
 
@@ -100,7 +102,7 @@ def ingest_in_waves(
     bronze_path: str,
     work_dir: str,
     wave_size: int = 64,
-    max_pages: int = 100_000,
+    max_pages: int | None = None,
     max_waves: int | None = None,
 ) -> DataFrame | None:
     """Ingest runs from a page source in waves, resumable after a stop.
@@ -124,6 +126,9 @@ def ingest_in_waves(
     landed = spark.read.parquet(landed_dir)
     if not _has_success(spark, published):
         write_bronze_text(landed.select("run_id", F.col("record").alias("value")), bronze_path, ("run_id",))
+        ended = result.runs.where(F.col("failed").isNull()).join(landed, "run_id", "left_anti")
+        for row in ended.select("run_id").collect():
+            write_empty_run(spark, bronze_path, row["run_id"])
         spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(published)
     return record_fields(landed)
 
@@ -176,6 +181,11 @@ def bronze_lines_to_silver(lines: DataFrame, silver_path: str, schema: T.StructT
 # ---------------------------------------------------------------- gold
 
 
+def _today(spark: SparkSession) -> _dt.date:
+    """The current date in the session's time zone."""
+    return spark.range(1).select(F.current_date()).first()[0]
+
+
 def silver_to_gold(
     spark: SparkSession,
     silver: SilverResult | str,
@@ -186,11 +196,11 @@ def silver_to_gold(
 ) -> DataFrame:
     """Count silver rows per (brewery_type, state) and store them as the snapshot of one date.
 
-    The date (today if not given) is checked before anything runs. The
+    The date (the session's current one if not given) is checked before anything runs. The
     snapshot is written first and the preview is taken from what was written,
     so the counts are computed once. Returns the stored snapshot.
     """
-    date = check_run_date(execution_date)
+    date = check_run_date(execution_date, _today(spark))
     df = silver.read(spark) if isinstance(silver, SilverResult) else read_silver(spark, silver)
     write_snapshot(count_by(df, keys), gold_root, date)
     stored = read_snapshot(spark, gold_root, date)
@@ -242,7 +252,7 @@ def extract_to_gold(
     execution_date: str | _dt.date | None = None,
     run_id: int = 0,
     wave_size: int = 64,
-    max_pages: int = 100_000,
+    max_pages: int | None = None,
 ) -> DataFrame:
     """One extract from a page source end to end, as a scheduled run does it.
 
@@ -252,13 +262,16 @@ def extract_to_gold(
     that bronze, and the counts replace the date's gold snapshot. Each stage
     reads what the previous one wrote. Returns the stored snapshot.
     """
-    date = check_run_date(execution_date)
+    date = check_run_date(execution_date, _today(spark))
     root = lake_root.rstrip("/")
     work = new_work_dir(spark, "extract")
     fetched = fetch_pages(spark, source, [run_id], work, wave_size, max_pages, raise_on_failure=True)
     bronze = f"{root}/bronze/breweries"
     landed = explode_records(fetched.pages.where(F.col("n_records") > 0).select("run_id", "page", "body"))
-    write_bronze_text(landed.select("run_id", F.col("record").alias("value")), bronze, ("run_id",))
+    if landed.isEmpty():
+        write_empty_run(spark, bronze, run_id)
+    else:
+        write_bronze_text(landed.select("run_id", F.col("record").alias("value")), bronze, ("run_id",))
     silver = bronze_files_to_silver(spark, f"{bronze}/run_id={run_id}", f"{root}/silver")
     return silver_to_gold(spark, silver, f"{root}/gold", date).select(*GOLD_KEYS, COUNT_COLUMN, DATE_COLUMN)
 

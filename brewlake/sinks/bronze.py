@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from brewlake.sinks.storage import new_work_dir, publish
+from brewlake.sinks.storage import beside, make_dir, publish
 
 
 def write_json_lines(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), mode: str = "overwrite") -> None:
@@ -18,12 +18,12 @@ def write_json_lines(df: DataFrame, path: str, partition_by: tuple[str, ...] = (
 def write_bronze(df: DataFrame, path: str) -> str | None:
     """Replace the bronze data at ``path`` with ``df`` as JSON lines.
 
-    The rows are first written completely beside the target, in a fresh work
+    The rows are first written completely beside the target, in a fresh
     folder, and only then moved into place; a failed write leaves the previous
     bronze untouched. Returns where the previous version was moved.
     """
     spark = df.sparkSession
-    staged = new_work_dir(spark, "bronze-staged")
+    staged = beside(path)
     write_json_lines(df, staged)
     return publish(spark, staged, path)
 
@@ -39,3 +39,13 @@ def write_bronze_text(records, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.text(path)
+
+
+def write_empty_run(spark: SparkSession, path: str, run_id: int) -> str | None:
+    """Replace a run's bronze by an empty directory, for an extract that found no records.
+
+    Returns where its earlier bronze was moved.
+    """
+    staged, target = beside(f"{path}/run"), f"{path}/run_id={run_id}"
+    make_dir(spark, staged)
+    return publish(spark, staged, target)

@@ -50,6 +50,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/brewlake/{name}-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def beside(path: str) -> str:
+    """A fresh hidden path in the folder that holds ``path``, on the same file system."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/_staged-{name}-{uuid.uuid4().hex[:12]}" if parent else f"_staged-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -90,9 +101,13 @@ def publish(spark: SparkSession, staged: str, target: str) -> str | None:
         if not fs.rename(tgt, aside):
             raise OSError(f"could not move {target} aside")
         moved = aside.toString()
-    if not fs.rename(src, tgt):
-        if moved is not None:
+    done = False
+    try:
+        done = fs.rename(src, tgt)
+    finally:  # whether it failed or raised, the old version comes back
+        if not done and moved is not None:
             fs.rename(jvm.org.apache.hadoop.fs.Path(moved), tgt)
+    if not done:
         raise OSError(f"could not publish {staged} as {target}")
     return moved
 

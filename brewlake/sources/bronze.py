@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brewlake.functions.json import ends_as_object, is_blank
-from brewlake.schema import CORRUPT_COLUMN, ordered_record_columns, with_corrupt_column
+from brewlake.functions.json import STRICT, is_blank, is_one_object
+from brewlake.schema import CORRUPT_COLUMN, RECORD_SCHEMA, ordered_record_columns, with_corrupt_column
 
 
 def _permissive(corrupt: str) -> dict[str, str]:
-    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}
+    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt, **STRICT}
 
 
 def read_bronze(
@@ -30,18 +30,16 @@ def read_bronze(
 ) -> DataFrame:
     """Read JSON-lines files (a file, a directory or a glob) as bronze rows.
 
-    Without ``schema`` Spark infers one from all lines, one extra pass over the
-    input; the result has the union of all keys. With ``schema`` the input is read
-    once and undeclared keys are ignored. Either way the corrupt-record column is
-    present and the columns come in the lake's usual order.
+    Without ``schema`` one is inferred from all lines, one extra pass over the
+    input; the result has the union of all keys, or the record fields if no line
+    holds a record. With ``schema`` the input is read once and undeclared keys are
+    ignored. Either way the corrupt-record column is present and the columns come
+    in the lake's usual order.
     """
-    reader = spark.read.options(**_permissive(corrupt_column))
-    if schema is not None:
-        reader = reader.schema(with_corrupt_column(schema, corrupt_column))
-    df = reader.json(paths)
-    if corrupt_column not in df.columns:
-        df = df.withColumn(corrupt_column, F.lit(None).cast("string"))
-    return df.select(*ordered_record_columns(df.columns, corrupt_column))
+    lines = spark.read.text(paths).select(F.col("value").alias("line"))
+    if schema is None:
+        schema = infer_line_schema(lines)
+    return parse_bronze_lines(lines, schema if len(schema) else RECORD_SCHEMA, corrupt_column=corrupt_column)
 
 
 # How the per-key type that a variant aggregate reports maps onto the type the
@@ -85,7 +83,7 @@ def infer_line_schema(lines: DataFrame, line_col: str = "line") -> T.StructType:
     """
     per_key = (
         lines.select(
-            F.explode(F.when(ends_as_object(line_col), F.from_json(F.col(line_col), "map<string,variant>"))).alias(
+            F.explode(F.when(is_one_object(line_col), F.from_json(F.col(line_col), "map<string,variant>"))).alias(
                 "key", "value"
             )
         )
@@ -124,11 +122,6 @@ def parse_bronze_lines(
             for f in full.fields
         ]
     )
-    checked = F.when(ends_as_object(line_col), parsed).otherwise(bad)
+    checked = F.when(is_one_object(line_col), parsed).otherwise(bad)
     flat = lines.where(~is_blank(line_col)).select(*keep, F.inline(F.array(checked)))
     return flat.select(*keep, *ordered_record_columns([f.name for f in full.fields], corrupt_column))
-
-
-def records_from_column(text: Column, schema: T.StructType, corrupt_column: str = CORRUPT_COLUMN) -> Column:
-    """Parse one JSON record text column into a struct of ``schema`` plus the corrupt column."""
-    return F.from_json(text, with_corrupt_column(schema, corrupt_column), _permissive(corrupt_column))

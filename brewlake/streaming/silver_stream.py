@@ -23,45 +23,37 @@ from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, FULL_RECORD_SCHEMA, GO
 from brewlake.sources.bronze import parse_bronze_lines
 
 
-# When a streamed line's file landed; the event time of a bounded dedup.
-LANDED_AT = "landed_at"
-_SIDE_COLUMNS = ("file_path", LANDED_AT, CORRUPT_COLUMN)
+_SIDE_COLUMNS = ("file_path", CORRUPT_COLUMN)
+# A file counts as new however old its modification time is beside the newest one seen.
+_ANY_AGE = "36500d"
 
 
 def landed_lines(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of the files landing under ``landing``, with the path of the file each came from."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", _ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     raw = reader.load(landing)
     return raw.select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias(LANDED_AT),
         F.col("value").alias("line"),
     )
 
 
 def streamed_rows(lines: DataFrame, schema: T.StructType = FULL_RECORD_SCHEMA) -> DataFrame:
     """Bronze rows of streamed lines, parsed with a declared schema (a stream cannot infer one)."""
-    return parse_bronze_lines(lines, schema, keep=("file_path", LANDED_AT))
+    return parse_bronze_lines(lines, schema, keep=("file_path",))
 
 
-def new_silver_rows(
-    rows: DataFrame, partition_cols: tuple[str, ...] = LOCATION_COLUMNS, dedup_within: str | None = None
-) -> DataFrame:
+def new_silver_rows(rows: DataFrame, partition_cols: tuple[str, ...] = LOCATION_COLUMNS) -> DataFrame:
     """Distinct located rows across all batches so far.
 
-    By default the state store keeps every row it has stored, so a copy is
-    dropped however late it lands. With ``dedup_within`` (such as ``"7 days"``)
-    a row is remembered only that long after its file landed: the state stays
-    bounded, and a copy landing later than that would be stored again.
+    The state store keeps every row it has stored, so a copy is dropped however
+    late it lands.
     """
     record_cols = [c for c in rows.columns if c not in _SIDE_COLUMNS]
     located = require_not_null(rows, partition_cols)
-    if dedup_within is None:
-        return located.select(*record_cols).dropDuplicates(record_cols)
-    bounded = located.withWatermark(LANDED_AT, dedup_within).dropDuplicatesWithinWatermark(record_cols)
-    return bounded.select(*record_cols)
+    return located.select(*record_cols).dropDuplicates(record_cols)
 
 
 @dataclass
@@ -94,7 +86,6 @@ def start_silver_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     files_per_directory: int = 2,
-    dedup_within: str | None = None,
 ) -> SilverStream:
     """Start maintaining silver at ``silver_path`` from files landing under ``landing``.
 
@@ -102,8 +93,7 @@ def start_silver_stream(
     otherwise it runs on ``processing_time`` triggers. Progress and the set of
     stored rows live under ``checkpoint``; starting again with the same
     checkpoint carries on where the last committed batch ended. Bad lines go to
-    ``quarantine_path`` with the file they came from. ``dedup_within`` bounds
-    how long stored rows are remembered (see :func:`new_silver_rows`). Streaming into a
+    ``quarantine_path`` with the file they came from. Streaming into a
     partitioned layout still adds files with every batch; compact the layer
     from time to time with :func:`brewlake.sinks.silver.compact_silver`.
     """
@@ -114,7 +104,7 @@ def start_silver_stream(
             return writer.trigger(availableNow=True)
         return writer.trigger(processingTime=processing_time or "1 minute")
 
-    fresh = new_silver_rows(rows, partition_cols, dedup_within)
+    fresh = new_silver_rows(rows, partition_cols)
     # Each batch is grouped by directory before writing, so a directory gets at
     # most ``files_per_directory`` files per batch; the salt keeps one very large
     # city spread over that many tasks instead of one.
@@ -146,7 +136,6 @@ def start_gold_count_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    dedup_within: str | None = None,
 ) -> StreamingQuery:
     """Keep per-(brewery_type, state) counts of distinct located rows current at ``counts_path``.
 
@@ -157,7 +146,7 @@ def start_gold_count_stream(
     count as NULL, as they read back from a partitioned silver layer.
     """
     rows = streamed_rows(landed_lines(spark, landing, max_files_per_trigger), schema)
-    located = new_silver_rows(rows, dedup_within=dedup_within)
+    located = new_silver_rows(rows)
     normalized = located.select(
         *[F.nullif(F.col(k), F.lit("")).alias(k) if k in LOCATION_COLUMNS else F.col(k) for k in keys]
     )

@@ -33,8 +33,7 @@ def _silver(spark, path):
 EXPECTED_IDS = ["1", "2", "4"]
 
 
-@pytest.mark.parametrize("dedup_within", [None, "1 hour"])
-def test_stream_dedups_across_files_and_batches(spark, tmp_path, dedup_within):
+def test_stream_dedups_across_files_and_batches(spark, tmp_path):
     landing = tmp_path / "landing"
     for i in range(len(FILES)):
         _land(landing, i)
@@ -45,7 +44,6 @@ def test_stream_dedups_across_files_and_batches(spark, tmp_path, dedup_within):
         str(tmp_path / "cp"),
         str(tmp_path / "bad"),
         max_files_per_trigger=1,
-        dedup_within=dedup_within,
     )
     stream.wait()
     silver = _silver(spark, str(tmp_path / "silver"))
@@ -72,13 +70,12 @@ def test_files_outside_the_commit_log_are_not_read(spark, tmp_path):
     assert sorted(r["id"] for r in _silver(spark, str(silver)).collect()) == ["1", "2"]
 
 
-@pytest.mark.parametrize("dedup_within", [None, "1 hour"])
-def test_running_counts_end_equal_to_batch_counts(spark, tmp_path, dedup_within):
+def test_running_counts_end_equal_to_batch_counts(spark, tmp_path):
     landing, counts, cp = tmp_path / "landing", str(tmp_path / "counts"), str(tmp_path / "cp")
     for i in range(len(FILES)):
         _land(landing, i)
         start_gold_count_stream(
-            spark, str(landing), counts, cp, max_files_per_trigger=1, dedup_within=dedup_within
+            spark, str(landing), counts, cp, max_files_per_trigger=1
         ).awaitTermination()
     got = rows_of(spark.read.parquet(counts))
     assert got == sorted([("micro", "S", 2), ("pub", None, 1)], key=repr)
