@@ -1,8 +1,7 @@
 """Remove every byte of long strings that stand at more than one place of the corpus.
 
-Fragments that could hold a repeated string meet in shards (``repeats``). In a shard,
-suffixes are ranked by their first 8 bytes, then by 16, 32 and so on, until two ranks
-together cover the length looked for; suffixes with equal ranks start with equal strings.
+Fragments that could hold a repeated string meet in shards (``repeats``). A suffix array
+of each shard, built in linear time (``suffix_groups``), brings equal strings together.
 """
 
 from __future__ import annotations
@@ -15,21 +14,51 @@ from pyspark.sql import functions as F
 
 from brewlake.llm.fm_index import ranges
 from brewlake.llm.repeats import byte_units, repeated_windows, without_windows
+from brewlake.llm.suffix_groups import suffix_array
+from brewlake.llm.text_blocks import BYTE_BASE, BYTE_CODES, WORD_BASE, mixed, span_hashes
 
 STRING_BYTES = 200
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 40
+#: Bytes that make one symbol of the suffix array.
+BLOCK = 32
 
 
-def shared_windows(units: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """Places of the windows that are equal to another one."""
-    rank = np.unique(units, return_inverse=True)[1].astype(np.int64)
-    width = 1
-    while width < length:  # a rank may cross a fragment's end; windows do not
-        step = min(width, length - width)
-        pair = rank[:-step] * (int(rank.max()) + 1) + rank[step:]
-        rank, width = np.unique(pair, return_inverse=True)[1].astype(np.int64), width + step
-    at, _ = ranges(bounds[:-1], bounds[1:] - length + 1)
-    return at[np.bincount(rank[at])[rank[at]] > 1]
+def shared_windows(units: np.ndarray, bounds: np.ndarray, length: int, middle: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """Places of the windows that are equal to another one.
+
+    Fragments are cut into blocks at steps from their anchor, so equal windows are cut alike. The
+    suffix array of the blocks brings windows together whose whole blocks are equal; the few
+    bytes before and after these are then compared.
+    """
+    block = max(1, min(BLOCK, (length + 1) // 2))
+    whole = (length + 1) // block - 1 if block > 1 else length
+    hashes, lead = BYTE_CODES[units], middle % block
+    starts, row = ranges(bounds[:-1] + lead, bounds[1:] - block + 1)
+    on = (starts - bounds[row] - lead[row]) % block == 0
+    starts, row = starts[on], row[on]
+    symbols = np.unique(span_hashes(hashes, starts, starts + block, BYTE_BASE), return_inverse=True)[1] + 1
+    ends = np.searchsorted(row, np.arange(len(bounds) - 1), "right")
+    text = np.append(np.insert(symbols, ends[:-1], 0), np.zeros(whole, np.int64))  # 0 parts fragments
+    order = suffix_array(text)
+    differs = np.zeros(len(order), bool)
+    for k in range(whole):
+        symbol = text[np.minimum(order + k, len(text) - 1)]
+        differs[1:] |= symbol[1:] != symbol[:-1]
+    group = np.empty(len(order), np.int64)
+    group[order] = np.cumsum(differs)
+
+    at, row = ranges(bounds[:-1], bounds[1:] - length + 1)
+    before = (lead[row] - (at - bounds[row])) % block
+    first = at + before
+    blocks = np.concatenate([[0], ends[:-1]])[row] + row + (first - bounds[row] - lead[row]) // block
+    edges = span_hashes(hashes, at, first, BYTE_BASE) * np.uint64(3) + span_hashes(hashes, first + whole * block, at + length, BYTE_BASE)
+    key = mixed(edges + (group[blocks] * block + before).astype(np.uint64) * np.uint64(WORD_BASE & (1 << 64) - 1))
+    order = np.argsort(key)
+    same = key[order[1:]] == key[order[:-1]]
+    again = copies[row] > 1
+    again[order[1:][same]] = True
+    again[order[:-1][same]] = True
+    return at[again]
 
 
 def _digest(block, kept):
@@ -44,7 +73,7 @@ def without_repeated_strings(documents: DataFrame, length: int = STRING_BYTES, d
     bytes left). A null text is an empty one. Ids must not repeat.
     """
     texts = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    windows = repeated_windows(texts, byte_units, shared_windows, length, min(ANCHOR_BYTES, length))
+    windows = repeated_windows(texts, byte_units, np.uint8, shared_windows, length, min(ANCHOR_BYTES, length))
     return without_windows(texts, windows, byte_units, _digest, length).withColumnRenamed("n_units", "n_bytes")
 
 

@@ -22,8 +22,12 @@ PASSAGE_WORDS = 20
 ANCHOR_WORDS = 4
 
 
-def later_windows(units: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """Places of the windows whose words also stand at an earlier place."""
+def later_windows(units: np.ndarray, bounds: np.ndarray, length: int, middle: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """Places of the windows whose words also stand at an earlier place.
+
+    Backward search extends the match that ends a window's last word, for all windows at once, while
+    it stands at two places or more. Windows matched over their whole length repeat.
+    """
     at, _ = ranges(bounds[:-1], bounds[1:] - length + 1)
     symbols = np.unique(units, return_inverse=True)[1] + 1
     # One separator between fragments, which no window holds.
@@ -31,6 +35,8 @@ def later_windows(units: np.ndarray, bounds: np.ndarray, length: int) -> np.ndar
     low, high = np.zeros(len(at), np.int64), np.full(len(at), index.size)
     for back in reversed(range(length)):
         low, high = index.extend(symbols[at + back], low, high)
+        twice = high - low > 1
+        at, low, high = at[twice], low[twice], high[twice]
     again = np.ones(len(at), bool)
     again[np.unique(low, return_index=True)[1]] = False
     return at[again]
@@ -53,7 +59,7 @@ def without_repeated_passages(documents: DataFrame, words: int = PASSAGE_WORDS,
     n_spans. A null text has no words. Ids must not repeat.
     """
     texts = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    windows = repeated_windows(texts, word_units, later_windows, words, min(ANCHOR_WORDS, words))
+    windows = repeated_windows(texts, word_units, np.uint64, later_windows, words, min(ANCHOR_WORDS, words))
     return without_windows(texts, windows, word_units, _digest, words).select(
         "doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256", "n_spans"
     )

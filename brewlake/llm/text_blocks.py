@@ -143,8 +143,10 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     n = len(hashes) - length + 1
     if n <= 0:
         return np.zeros(0, np.uint64)
-    at = np.arange(n)
-    return span_hashes(hashes, at, at + length, WORD_BASE)
+    up, down = powers(WORD_BASE, len(hashes) + 1)
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=total[1:])
+    return mixed((total[length:] - total[:-length]) * down[:n])
 
 
 def run_starts(bounds: np.ndarray, length: int) -> np.ndarray:
