@@ -41,16 +41,19 @@ class WaveletTree:
             self.ones.append(np.concatenate([[0], np.cumsum(bit)]).astype(np.int32))
             self.zeros.append(len(bit) - int(self.ones[-1][-1]))
             sequence = np.concatenate([sequence[bit == 0], sequence[bit == 1]])
+        symbols = np.arange(1 << bits)
+        self.first = self._down(symbols, np.zeros(1 << bits, np.int64))
+
+    def _down(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where the first ``at[i]`` entries end among those equal to ``symbols[i]``, below the last level."""
+        for k in range(self.bits):
+            ones = self.ones[k][at]
+            at = np.where(symbols & (1 << (self.bits - 1 - k)), ones + self.zeros[k], at - ones)
+        return at
 
     def rank(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
         """How often ``symbols[i]`` stands among the first ``at[i]`` entries."""
-        start = np.zeros_like(at)
-        for k, level in enumerate(reversed(range(self.bits))):
-            one = ((symbols >> level) & 1).astype(bool)
-            ones = self.ones[k]
-            at = np.where(one, self.zeros[k] + ones[at], at - ones[at])
-            start = np.where(one, self.zeros[k] + ones[start], start - ones[start])
-        return at - start
+        return self._down(symbols, at) - self.first[symbols]
 
     def access(self, at: np.ndarray) -> np.ndarray:
         symbols = np.zeros(len(at), np.int64)

@@ -127,7 +127,7 @@ def _match(find: Callable, kind: type, length: int, shard_bytes: int):
     return match
 
 
-def repeated_windows(texts: DataFrame, units_of: Callable, kind: type, find: Callable, length: int, gram: int, shard_bytes: int = 1 << 22) -> DataFrame:
+def repeated_windows(texts: DataFrame, units_of: Callable, kind: type, find: Callable, length: int, gram: int, shard_bytes: int = 1 << 20) -> DataFrame:
     """Runs of windows that repeat: doc_id, and the first and last start of a run.
 
     ``texts`` has doc_id and text. ``find(units, bounds, length, middle, copies)`` gets the distinct

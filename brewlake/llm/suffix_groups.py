@@ -20,9 +20,8 @@ def lyndon_groups(text: np.ndarray) -> tuple[list[list[int]], list[int]]:
     thereby moves above those of its group that did not grow, and further for more words.
     """
     n = len(text)
-    order = np.argsort(text, kind="stable")
-    sizes = np.bincount(text)
-    members = [part.tolist() for part in np.split(order, np.cumsum(sizes)[:-1])]
+    order, cuts = np.argsort(text, kind="stable").tolist(), [0, *np.cumsum(np.bincount(text)).tolist()]
+    members = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
     below, above = list(range(-1, len(members) - 1)), list(range(1, len(members) + 1))
     group_of = text.tolist()
     # Open suffixes are linked by place; n stands before the first and after the last.
@@ -39,7 +38,8 @@ def lyndon_groups(text: np.ndarray) -> tuple[list[list[int]], list[int]]:
         words.pop(n, None)
         grown: dict[tuple[int, int], list[int]] = {}
         for i, count in words.items():
-            grown.setdefault((group_of[i], count), []).append(i)
+            if len(members[group_of[i]]) > 1:  # a lone suffix has none to rise above
+                grown.setdefault((group_of[i], count), []).append(i)
         for old, count in sorted(grown, reverse=True):
             new, higher = len(members), above[old]
             members.append(grown[old, count])
