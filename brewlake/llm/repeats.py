@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.llm.fm_index import ranges
@@ -127,6 +127,12 @@ def _match(find: Callable, kind: type, length: int, shard_bytes: int):
     return match
 
 
+def _drop(spark: SparkSession, made: str) -> None:
+    """Free the space of a table that this run wrote and no longer reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(made)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def repeated_windows(texts: DataFrame, units_of: Callable, kind: type, find: Callable, length: int, gram: int, shard_bytes: int = 1 << 20) -> DataFrame:
     """Runs of windows that repeat: doc_id, and the first and last start of a run.
 
@@ -136,20 +142,25 @@ def repeated_windows(texts: DataFrame, units_of: Callable, kind: type, find: Cal
     other copies are picked.
     """
     spark, place = texts.sparkSession, new_work_dir(texts.sparkSession, "repeats")
-    texts.mapInArrow(_places(units_of, length, gram), PLACES).write.parquet(f"{place}/places")
-    places = spark.read.parquet(f"{place}/places")
-    shared = places.groupBy("anchor").count().filter("count > 1").select("anchor")
-    places.join(shared, "anchor").write.parquet(f"{place}/shared")
-    places = spark.read.parquet(f"{place}/shared")
 
-    firsts = places.groupBy("anchor", "shape").agg(F.min(F.struct("doc_id", "first", "last", "middle")).alias("at"), F.count("*").alias("copies"))
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{place}/{name}")
+        return spark.read.parquet(f"{place}/{name}")
+
+    every = stored(texts.mapInArrow(_places(units_of, length, gram), PLACES), "places")
+    # Stored first, so that adaptive execution can split a common anchor's side of the join.
+    shared = stored(every.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchors")
+    places = stored(every.join(shared, "anchor"), "shared")
+    _drop(spark, f"{place}/places")
+
+    first = F.min(F.struct("doc_id", "first", "last", "middle")).alias("at")
+    firsts = stored(places.groupBy("anchor", "shape").agg(first, F.count("*").alias("copies")), "fragments")
     runs = firsts.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "at.first", "at.last", "at.middle", "copies")).alias("runs"))
     fragments = texts.join(runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(_fragments(units_of, length), FRAGMENTS)
     found = fragments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match(find, kind, length, shard_bytes), SPANS)
     copied = firsts.filter("copies > 1").select("anchor", "shape", F.struct("at.doc_id", "at.first").alias("at"))
     copies = places.join(copied, ["anchor", "shape"]).filter(F.struct("doc_id", "first") != F.col("at"))
-    found.unionByName(copies.select("doc_id", "first", "last")).write.parquet(f"{place}/spans")
-    return spark.read.parquet(f"{place}/spans")
+    return stored(found.unionByName(copies.select("doc_id", "first", "last")), "spans")
 
 
 def _kept(units_of: Callable, digest: Callable, length: int):
