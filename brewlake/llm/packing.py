@@ -28,8 +28,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 WINDOW = 4096
 SHARD_BYTES = 8 << 20
-#: Terms of a seed that are looked up: those that weigh most in it.
-QUERY_TERMS = 32
+#: Terms that more than this share of a shard's documents hold have a weight for every document, which adds up faster.
+COMMON = 0.25
 K1, B = 1.2, 0.75
 #: A tokenizer parts ASCII letters from this punctuation: letters 1, punctuation 2, anything else 3.
 KINDS = np.full(256, 3, np.uint8)
@@ -139,15 +139,23 @@ class Index:
         self.lists = np.concatenate([[0], np.cumsum(held)])
         rarity = np.log1p((n - held + 0.5) / (held + 0.5))
         self.weight = rarity[self.term] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[self.doc] / lengths.mean()))
-        by_doc = np.lexsort((-self.weight, self.doc))
+        common = held > COMMON * n
+        self.row = np.where(common, np.cumsum(common) - 1, -1)
+        self.rows = np.zeros((np.count_nonzero(common), n))
+        dense = common[self.term]
+        self.rows[self.row[self.term[dense]], self.doc[dense]] = self.weight[dense]
+        by_doc = np.argsort(self.doc, kind="stable")
         self.terms_of = self.term[by_doc]
         self.docs = np.searchsorted(self.doc[by_doc], np.arange(n + 1))
         self.n = n
 
     def scores(self, seed: int) -> np.ndarray:
-        terms = self.terms_of[self.docs[seed] : min(self.docs[seed + 1], self.docs[seed] + QUERY_TERMS)]
-        at = np.concatenate([np.arange(self.lists[t], self.lists[t + 1]) for t in terms.tolist()])
-        return np.bincount(self.doc[at], self.weight[at], self.n)
+        """The BM25 score of every document for all terms of the seed."""
+        terms = self.terms_of[self.docs[seed] : self.docs[seed + 1]]
+        row = self.row[terms]
+        rare = terms[row < 0]
+        at, _ = ranges(self.lists[rare], self.lists[rare + 1])
+        return self.rows[row[row >= 0]].sum(0) + np.bincount(self.doc[at], self.weight[at], self.n)
 
 
 def packed_order(index: Index, lengths: np.ndarray, window: int) -> np.ndarray:

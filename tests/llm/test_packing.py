@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from brewlake.llm.packing import pack_documents, packed_documents
+from brewlake.llm.packing import B, K1, Index, pack_documents, packed_documents
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +57,22 @@ def test_neighbours_share_a_window(spark, tokenizer_file):
     assert [p.doc_id % 3 for p in pieces] == sorted((p.doc_id % 3 for p in pieces), key=order.index)
 
 
+def test_scores_count_every_term():
+    """Documents of 60 to 200 distinct terms, some common and some rare, against the formula written out."""
+    rng = np.random.default_rng(3)
+    docs = [np.minimum(rng.zipf(1.3, size), 5000) for size in rng.integers(200, 900, 40)] + [np.array([7])]
+    index = Index(np.concatenate(docs), np.cumsum([0, *map(len, docs)]))
+    mean = np.mean([len(d) for d in docs])
+    for seed in (0, 17, 40):
+        expected = np.zeros(len(docs))
+        for term in set(docs[seed].tolist()):
+            held = sum(term in d for d in docs)
+            for k, d in enumerate(docs):
+                n = np.count_nonzero(d == term)
+                expected[k] += np.log1p((len(docs) - held + 0.5) / (held + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * len(d) / mean))
+        assert np.allclose(index.scores(seed), expected)
+
+
 def test_whole_table(spark, data_root, tokenizer_file):
     folder = str(data_root / "sf0.01")
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
