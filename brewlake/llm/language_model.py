@@ -1,9 +1,13 @@
 """Score texts by pseudo-likelihood: how well each word follows from its neighbours.
 
 A small network sees the two words before and the two after a masked word, and gives a
-probability to each class of words that may stand there. The sum of the conditional
-log-probabilities over a text is its score. Classes are the corpus's most frequent
-words, counted over all documents, and a few shared ones for the rest.
+probability to each class of words that may stand there. Classes are the corpus's most
+frequent words, and a few shared ones for the rest. A word's probability is that of its
+class there, times its share of all words of the class; the sum of their logarithms over
+a text is its score.
+
+Words are counted over all documents, in a table that grows with the corpus. Every task
+holds the common ones; the others meet their counts in a join.
 
 Every task trains the network on all of its own documents, from the same start, and the
 results are averaged by number of words, so the model has seen the whole corpus and no
@@ -12,15 +16,21 @@ machine more than its part.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlake.llm.text_blocks import text_blocks, words_of
+from brewlake.llm.text_blocks import mixed, text_blocks, words_of
+from brewlake.sinks.storage import cut_lineage
 
-#: Frequent words are told apart by this many bits of their hash.
-WORD_BITS = 16
+#: A word is common if it makes up one in so many words of the corpus, so there are at most as many common words.
+COMMON = 100_000
+#: Logarithms of counts are summed as whole numbers of this fraction, so that their order does not matter.
+LOG_UNIT = 1 << 32
 FREQUENT, SHARED = 128, 64
 CLASSES = FREQUENT + SHARED
 AROUND = (-2, -1, 1, 2)
@@ -29,6 +39,7 @@ UNITS = 16
 STEP_WORDS = 1024
 RATE = 1.0
 
+SCORED = ["row", "word", "doc_id", "n_words", "log_likelihood"]
 SHAPES = {"near": (len(AROUND), CLASSES + 1, UNITS), "bias": (UNITS,), "out": (UNITS, CLASSES), "out_bias": (CLASSES,)}
 
 
@@ -37,21 +48,55 @@ def _column(batch: pa.RecordBatch) -> pa.Array:
 
 
 def _count(batches):
-    counts = np.zeros(1 << WORD_BITS, np.int64)
     for batch in batches:
         for block in text_blocks(_column(batch)):
-            counts += np.bincount((words_of(block).hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64), minlength=len(counts))
-    held = np.flatnonzero(counts)
-    yield pa.record_batch([pa.array(held), pa.array(counts[held])], ["word", "n"])
-
-
-def word_classes(texts: DataFrame) -> np.ndarray:
-    """The class of each word by the first bits of its hash; counts come from all texts."""
-    top = texts.mapInArrow(_count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT)
-    classes = FREQUENT + np.arange(1 << WORD_BITS) % SHARED
-    frequent = [r.word for r in top.collect()]
+            words, n = np.unique(words_of(block).hashes, return_counts=True)
+            yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word, named by its hash, stands in all texts."""
+    return cut_lineage(texts.mapInArrow(_count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
+
+
+@dataclass
+class Vocabulary:
+    """The common words by hash, with their classes and the logarithm of their share in it; and the size of each class."""
+
+    words: np.ndarray
+    classes: np.ndarray
+    log_share: np.ndarray
+    log_size: np.ndarray
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The class of each word, the logarithm of its share in it, and which words are not common.
+
+        The share of those lacks their count: it is one by the size of the class.
+        """
+        at = np.searchsorted(self.words, hashes)
+        rare = np.append(self.words, np.uint64(0))[at] != hashes
+        shared = FREQUENT + (hashes % np.uint64(SHARED)).astype(np.int64)
+        classes = np.where(rare, shared, np.append(self.classes, 0)[at])
+        return classes, np.where(rare, -self.log_size[shared], np.append(self.log_share, 0)[at]), rare
+
+
+def vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    """The common words, and the counts of all others."""
+    sizes = counts.groupBy((F.col("word").bitwiseAND(SHARED - 1) + FREQUENT).alias("class")).agg(F.sum("n").alias("n")).collect()
+    size = np.zeros(CLASSES, np.int64)
+    size[[r["class"] for r in sizes]] = [r.n for r in sizes]
+    is_common = F.col("n") * COMMON >= int(size.sum())
+    common = counts.filter(is_common).toArrow()
+    words, n = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
+    order = np.argsort(words)
+    words, n = words[order], n[order]
+    classes = FREQUENT + (words % np.uint64(SHARED)).astype(np.int64)
+    frequent = np.lexsort((words, -n))[:FREQUENT]
+    np.subtract.at(size, classes[frequent], n[frequent])
     classes[frequent] = np.arange(len(frequent))
-    return classes.astype(np.int16)
+    size[: len(frequent)] = n[frequent]
+    log_size = np.log(np.maximum(size, 1))
+    return Vocabulary(words, classes, np.log(n) - log_size[classes], log_size), counts.filter(~is_common)
 
 
 def contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -98,19 +143,19 @@ def train(w: dict[str, np.ndarray], around: np.ndarray, words: np.ndarray, rate:
             w["near"][k, :, unit] -= np.bincount(around[k], back[:, unit], CLASSES + 1)
 
 
-def _masked_words(batches, classes):
-    """Per block: the block, its words, their classes and what is around them."""
+def _masked_words(batches, known):
+    """Per block: the block, its words, what the vocabulary finds of them, and the classes around them."""
     for batch in batches:
         for block in text_blocks(_column(batch)):
             words = words_of(block)
-            own = classes[(words.hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)].astype(np.int64)
-            yield batch, block, words, own, contexts(own, words.bounds)
+            found = known.find(words.hashes)
+            yield batch, block, words, found, contexts(found[0], words.bounds)
 
 
-def _train(classes):
+def _train(known):
     def run(batches):
         w, seen = start_weights(), 0
-        for _, _, _, own, around in _masked_words(batches, classes.value):
+        for _, _, _, (own, _, _), around in _masked_words(batches, known.value):
             for at in range(0, len(own), STEP_WORDS):
                 part = slice(at, at + STEP_WORDS)
                 train(w, around[:, part], own[part], RATE * min(1, len(own[part]) / STEP_WORDS))
@@ -122,10 +167,9 @@ def _train(classes):
     return run
 
 
-def fit_language_model(texts: DataFrame) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Word classes and weights from all rows of a frame whose last column is a text."""
-    classes = word_classes(texts)
-    held = texts.sparkSession.sparkContext.broadcast(classes)
+def fit_language_model(texts: DataFrame, known: Vocabulary) -> dict[str, np.ndarray]:
+    """Weights from all rows of a frame whose last column is a text."""
+    held = texts.sparkSession.sparkContext.broadcast(known)
     parts = texts.mapInArrow(_train(held), "place bigint, total double, n bigint")
     mean = parts.groupBy("place").agg((F.sum("total") / F.sum("n")).alias("value")).toArrow()
     w = start_weights()
@@ -133,20 +177,26 @@ def fit_language_model(texts: DataFrame) -> tuple[np.ndarray, dict[str, np.ndarr
         values = mean.sort_by("place")["value"].to_numpy().astype(np.float32)
         sizes = np.cumsum([0, *(x.size for x in w.values())])
         w = {k: values[a:b].reshape(SHAPES[k]) for k, a, b in zip(w, sizes[:-1], sizes[1:])}
-    return classes, w
+    return w
 
 
 def _score(model):
+    """One row a document, with all of its score but the counts of its rare words, and one row for each of those."""
+
     def run(batches):
-        classes, w = model.value
-        for batch, block, words, own, around in _masked_words(batches, classes):
-            logs = np.zeros(len(own))
+        (known, w), row = model.value, TaskContext.get().partitionId() << 36
+        for batch, block, words, (own, logs, rare), around in _masked_words(batches, known):
             for at in range(0, len(own), STEP_WORDS):
                 part = slice(at, at + STEP_WORDS)
-                logs[part] = log_probabilities(w, around[:, part])[1][np.arange(len(own[part])), own[part]]
+                logs[part] += log_probabilities(w, around[:, part])[1][np.arange(len(own[part])), own[part]]
             total = np.concatenate([[0], np.cumsum(logs)])[words.bounds]
-            rows = slice(block.first, block.first + len(block))
-            yield pa.record_batch([batch.column(0)[rows], pa.array(words.counts()), pa.array(np.diff(total))], ["doc_id", "n_words", "log_likelihood"])
+            rows = np.arange(row, row + len(block))
+            row += len(block)
+            # A document's own row has no word; a hash of its number spreads such rows over the join.
+            columns = [rows, mixed(rows.astype(np.uint64)).view(np.int64), batch.column(0)[block.first : block.first + len(block)], words.counts(), np.diff(total)]
+            yield pa.record_batch([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], SCORED)
+            none = pa.nulls(np.count_nonzero(rare), pa.int64())
+            yield pa.record_batch([pa.array(rows[words.documents()[rare]]), pa.array(words.hashes[rare].view(np.int64)), none, none, none.cast(pa.float64())], SCORED)
 
     return run
 
@@ -159,8 +209,17 @@ def pseudo_likelihood(documents: DataFrame, doc_id: str = "doc_id", text: str =
     a sum of 0 and no mean.
     """
     texts = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    model = documents.sparkSession.sparkContext.broadcast(fit_language_model(texts))
-    scored = texts.mapInArrow(_score(model), "doc_id bigint, n_words bigint, log_likelihood double")
+    known, others = vocabulary(word_counts(texts))
+    model = documents.sparkSession.sparkContext.broadcast((known, fit_language_model(texts, known)))
+    logs = others.select("word", F.round(F.log("n") * LOG_UNIT).cast("bigint").alias("log_n"))
+    rows = texts.mapInArrow(_score(model), "row bigint, word bigint, doc_id bigint, n_words bigint, log_likelihood double")
+    counted = F.coalesce(F.sum(F.when(F.col("n_words").isNull(), F.col("log_n"))), F.lit(0)) / LOG_UNIT
+    scored = (
+        rows.join(logs.hint("shuffle_hash"), "word", "left")
+        .groupBy("row")
+        .agg(F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), (F.max("log_likelihood") + counted).alias("log_likelihood"))
+        .drop("row")
+    )
     return scored.withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 

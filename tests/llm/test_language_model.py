@@ -1,18 +1,21 @@
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
+from brewlake.llm import language_model
 from brewlake.llm.language_model import (
     AROUND,
     CLASSES,
-    WORD_BITS,
+    FREQUENT,
+    SHARED,
     contexts,
     document_likelihood,
     log_probabilities,
     pseudo_likelihood,
     start_weights,
     train,
-    word_classes,
 )
 from brewlake.llm.text_blocks import text_blocks, words_of
 
@@ -55,6 +58,27 @@ def test_shuffled_words_score_lower(spark):
     assert np.mean([s < min(ordered) for s in shuffled]) > 0.95
 
 
+def test_rare_words_score_lower(spark, monkeypatch):
+    """The same sentence with a word that stands everywhere, and with one of the same class that stands once."""
+    rng = random.Random(2)
+    usual = [f"w{i}" for i in range(600)]
+    texts = [" ".join(rng.choices(usual, k=50)) for _ in range(400)]
+    hashes = lambda words: words_of(next(text_blocks(pa.array([" ".join(words)])))).hashes
+    frequent = Counter(" ".join(texts).split()).most_common()
+    common = frequent[FREQUENT + 50][0]
+    shared = hashes([common])[0] % np.uint64(SHARED)
+    made_up = [f"zq{i}" for i in range(2000)]
+    once = made_up[np.flatnonzero(hashes(made_up) % np.uint64(SHARED) == shared)[0]]
+    rows = [(i, t) for i, t in enumerate([f"w1 {common} w2", f"w1 {once} w2", *texts])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    n = Counter(" ".join(t for _, t in rows).split())
+    for common_words in (100_000, 500):  # all words are held by every task; most words are joined
+        monkeypatch.setattr(language_model, "COMMON", common_words)
+        got = {r.doc_id: r.log_likelihood for r in pseudo_likelihood(docs).collect()}
+        assert len(got) == len(rows)
+        assert abs(got[0] - got[1] - np.log(n[common] / n[once])) < 1e-4
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (2, "", 0), (3, " \n", 0), (4, "x", 0), (4, "x", 0), (5, "w " * 50_000, 0)], "doc_id long, text string, n_words int")
     rows = sorted(pseudo_likelihood(docs).collect())
@@ -67,9 +91,9 @@ def test_odd_rows(spark):
 def test_whole_table(spark, data_root):
     rows = document_likelihood(spark, str(data_root / "sf0.01")).collect()
     assert len({r.doc_id for r in rows}) == len(rows) == spark.read.parquet(str(data_root / "sf0.01/documents.parquet")).count()
-    # What stands around a word says more than how often each class occurs.
+    # What stands around a word says more than how often each word occurs.
     texts = spark.read.parquet(str(data_root / "sf0.01/documents.parquet")).select("text")
     words = words_of(next(text_blocks(texts.toArrow()["text"], 1 << 40)))
-    share = np.bincount(word_classes(texts)[(words.hashes >> np.uint64(64 - WORD_BITS)).astype(int)]) / len(words.hashes)
-    by_frequency = np.sum(share * np.log(np.maximum(share, 1e-12)))
+    n = np.unique(words.hashes, return_counts=True)[1]
+    by_frequency = np.sum(n * np.log(n / n.sum())) / n.sum()
     assert sum(r.log_likelihood for r in rows) / sum(r.n_words for r in rows) > by_frequency
