@@ -4,7 +4,9 @@ import contextlib
 import io
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from brewlake.operators.aggregates import count_by
 from brewlake.operators.cleaning import clean
@@ -14,6 +16,7 @@ from brewlake.operators.quarantine import bad_lines, rejected_locations
 from brewlake.plans import catalog_jobs as jobs
 from brewlake.plans.medallion import run_audit
 from brewlake.schema import FULL_RECORD_SCHEMA
+from brewlake.sinks.gold import snapshot_path, write_snapshot
 from brewlake.sources import gold as gold_source
 from brewlake.sources.bronze import parse_bronze_lines
 from brewlake.sources.catalog import read_table
@@ -189,3 +192,15 @@ def test_line_jobs_scan_and_parse_the_lines_once(spark, catalog, name):
     text = plan(_frames(spark, catalog)[name])
     assert len(re.findall(r"^\(\d+\) Scan parquet", text, flags=re.M)) == 1
     assert text.count("from_json(") == 1
+
+
+def test_snapshot_is_computed_by_all_tasks_and_written_by_one(spark, scratch):
+    def with_task(batches):
+        for batch in batches:
+            yield batch.append_column("task", pa.array([TaskContext.get().taskAttemptId()] * batch.num_rows))
+
+    rows = spark.range(0, 8, numPartitions=4).mapInArrow(with_task, "id long, task long")
+    date = write_snapshot(rows, scratch, "2024-05-01")
+    stored = spark.read.parquet(snapshot_path(scratch, date))
+    assert len({r.task for r in stored.collect()}) == 4
+    assert len(stored.inputFiles()) == 1
