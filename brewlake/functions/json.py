@@ -22,8 +22,15 @@ STRICT = {"allowSingleQuotes": "false"}
 
 
 def _is_one_value(text: str | Column) -> Column:
-    """True when the text is one complete JSON value: the parser itself ignores what follows the first."""
-    return F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
+    """True when the text is one complete JSON value.
+
+    The parser ignores what follows the first value, so the text is read as an element
+    of an array, alone and with another behind it: text that closes the array itself
+    cannot give the right number of elements both times.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit(",0]")))
+    return (alone == 1) & (followed == 2)
 
 
 def strip_json_space(text: str | Column) -> Column:
@@ -82,8 +89,8 @@ def is_empty_listing(body: str | Column) -> Column:
 
 
 def array_elements(body: str | Column) -> Column:
-    """The elements of a JSON array body as JSON texts, or NULL unless the body is an array."""
-    return F.from_json(_col(body), "array<string>", STRICT)
+    """The elements of a JSON array body as JSON texts, or NULL unless the body is one array."""
+    return F.when(_is_one_value(body), F.from_json(_col(body), "array<string>", STRICT))
 
 
 def array_size(body: str | Column) -> Column:

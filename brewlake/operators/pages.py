@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.functions.json import array_elements, array_size, is_empty_listing
-from brewlake.schema import RECORD_SCHEMA, with_corrupt_column
+from brewlake.schema import RECORD_SCHEMA
 from brewlake.sinks.storage import cut_lineage
 
 COMPLETE = "complete"
@@ -48,8 +48,8 @@ def run_outcomes(pages: DataFrame) -> DataFrame:
     Columns: run_id, outcome, end_page, failed_page, failed_status, n_pages,
     n_records. ``end_page`` is the lowest ending page. A bad page lies below it
     (anywhere, without one) and has a status other than 200 or a body that is
-    not a JSON array; a page number missing below the end (below the highest
-    page, without one) is bad with a NULL status. ``failed_page`` is the lowest
+    not a JSON array; a page number missing below the end is bad with a NULL
+    status, while without an end it may still be to come. ``failed_page`` is the lowest
     bad page. For complete runs ``n_pages`` and ``n_records`` count the pages
     before the end and their array elements; otherwise both are 0. The page
     facts are checkpointed, so building the result runs one job over ``pages``.
@@ -81,7 +81,7 @@ def run_outcomes(pages: DataFrame) -> DataFrame:
     missing = (
         candidates.join(present, ["run_id", "page"], "left_anti")
         .join(limits, "run_id")
-        .where(F.col("page") < F.col("limit"))
+        .where(F.col("page") < F.col("end_page"))
         .groupBy("run_id")
         .agg(F.min("page").alias("missing_page"))
     )
@@ -148,14 +148,6 @@ def flatten_pages(pages: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> Dat
     return record_fields(explode_records(distinct_pages(ok)), schema)
 
 
-def element_records(pages: DataFrame, schema: T.StructType, corrupt: str) -> DataFrame:
-    """Page elements parsed as bronze rows (run_id, page, pos, fields..., corrupt)."""
-    parsed = F.from_json(
-        "record", with_corrupt_column(schema, corrupt), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt}
-    )
-    return explode_records(pages).select("run_id", "page", "pos", F.inline(F.array(parsed)))
-
-
 def page_latency(pages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per run and response status: pages, response-time percentiles and pages without a time.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.functions.dates import resolve_run_date, run_date_is_valid
-from brewlake.operators import arrivals, pages as page_ops, profiling, quarantine
+from brewlake.operators import arrivals, history, pages as page_ops, profiling, quarantine
 from brewlake.operators.aggregates import count_by, preview, type_trends, with_run_date
 from brewlake.operators.cleaning import dedup_rows, require_not_null
 from brewlake.plans import medallion
@@ -327,6 +327,11 @@ def extract_page_latency(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return page_ops.page_latency(read_table(spark, catalog_dir, "api_pages"))
 
 
+def current_breweries(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The newest record of every brewery anywhere in bronze."""
+    return history.current_records(_lines(spark, catalog_dir), read_table(spark, catalog_dir, "bronze_files"))
+
+
 def silver_file_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Files and rows per silver directory after a full rebuild."""
     return profiling.file_counts(_silver(spark, catalog_dir))

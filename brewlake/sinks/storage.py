@@ -112,6 +112,16 @@ def publish(spark: SparkSession, staged: str, target: str) -> str | None:
     return moved
 
 
+def set_aside(spark: SparkSession, url: str, folder: str) -> None:
+    """Move the directory at ``url`` (a location as Spark reports it, with escapes) into ``folder``."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(url))
+    fs, target = _fs(spark, f"{folder}/{uuid.uuid4().hex}")
+    fs.mkdirs(target)
+    if not fs.rename(source, jvm.org.apache.hadoop.fs.Path(target, source.getName())):
+        raise OSError(f"could not move {url} aside")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path`` (a marker)."""
     fs, p = _fs(spark, path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,7 @@ def read_silver(
     path: str,
     schema: T.StructType | None = None,
     where: dict[str, str] | None = None,
+    keep: tuple[Column, ...] = (),
 ) -> DataFrame:
     """Read a silver layer, rebuilding the partition columns from directory names.
 
@@ -22,6 +23,7 @@ def read_silver(
     pass is needed. A value written as the empty string reads back as NULL.
     ``where`` maps partition columns to exact values; the filters are on
     partition columns, so only the matching directories are listed and read.
+    ``keep`` adds columns, such as a row's file from ``_metadata``.
     """
     reader = spark.read
     if schema is not None:
@@ -30,8 +32,8 @@ def read_silver(
     for column, value in (where or {}).items():
         df = df.where(F.col(column) == F.lit(value))
     if schema is not None:
-        df = df.select(*schema.fieldNames())
-    return df
+        return df.select(*schema.fieldNames(), *keep)
+    return df.select("*", *keep) if keep else df
 
 
 def silver_schema(records_schema: T.StructType, partition_cols=LOCATION_COLUMNS) -> T.StructType:
