@@ -23,7 +23,7 @@ from brewlake.sinks.storage import new_work_dir
 from brewlake.sources import gold as gold_source
 from brewlake.sources.bronze import parse_bronze_lines
 from brewlake.sources.catalog import FIXED_EXTRACT_FILE, read_table
-from brewlake.sources.pages import CapturedPages, captured_run_ids, fetch_pages
+from brewlake.sources.pages import CapturedPages, captured_runs, fetch_pages
 from brewlake.sources.silver import read_silver
 
 # The run date the single-date jobs label their snapshot with.
@@ -165,7 +165,7 @@ def fetched_pages(spark: SparkSession, catalog_dir: str, wave_size: int = 64) ->
     """Every captured run's pages fetched in waves up to its end; failed runs give no rows."""
     pages = read_table(spark, catalog_dir, "api_pages")
     result = fetch_pages(
-        spark, CapturedPages(pages), captured_run_ids(pages), new_work_dir(spark, "fetch"), wave_size, raise_on_failure=False
+        spark, CapturedPages(pages), captured_runs(pages), new_work_dir(spark, "fetch"), wave_size, raise_on_failure=False
     )
     return result.pages.select("run_id", "page", "status", "body", "n_records")
 

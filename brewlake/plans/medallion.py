@@ -98,7 +98,7 @@ def page_counts(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
 def ingest_in_waves(
     spark: SparkSession,
     source: PageSource,
-    run_ids: list[int],
+    runs: DataFrame | list[int],
     bronze_path: str,
     work_dir: str,
     wave_size: int = 64,
@@ -107,15 +107,16 @@ def ingest_in_waves(
 ) -> DataFrame | None:
     """Ingest runs from a page source in waves, resumable after a stop.
 
-    Fetched waves and per-run progress are kept under ``work_dir``; calling
-    again with the same ``work_dir`` resumes from the last committed wave
-    rather than starting over. ``max_waves`` stops this call after that many
+    Pages as received and per-run progress are kept under ``work_dir``; calling
+    again with the same ``work_dir`` goes on after the last saved page
+    rather than starting over, so a listing that changes meanwhile is landed as first
+    received (see :func:`brewlake.sources.pages.fetch_pages`). ``max_waves`` stops this call after that many
     waves, as a stopped job would. A run's bronze is published only once the
     run has reached its end page, replacing only that run's directory; runs
     that fail publish nothing. Returns the landed records (run_id, page, pos,
     fields) of all complete runs once every run is settled, else ``None``.
     """
-    result = fetch_pages(spark, source, run_ids, work_dir, wave_size, max_pages, max_waves, raise_on_failure=False)
+    result = fetch_pages(spark, source, runs, work_dir, wave_size, max_pages, max_waves, raise_on_failure=False)
     if not result.finished:
         return None
     published = f"{work_dir}/published"
@@ -127,7 +128,7 @@ def ingest_in_waves(
     if not _has_success(spark, published):
         write_bronze_text(landed.select("run_id", F.col("record").alias("value")), bronze_path, ("run_id",))
         ended = result.runs.where(F.col("failed").isNull()).join(landed, "run_id", "left_anti")
-        for row in ended.select("run_id").collect():
+        for row in ended.select("run_id").toLocalIterator():
             write_empty_run(spark, bronze_path, row["run_id"])
         spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(published)
     return record_fields(landed)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brewlake.functions.text import row_digest
 from brewlake.operators.cleaning import empty_as_null
 from brewlake.schema import LOCATION_COLUMNS
 from brewlake.sinks.storage import beside, cut_lineage, exists, publish, set_aside
 from brewlake.sources.silver import read_silver, silver_schema
+from brewlake.streaming.commit_log import carry_commit_log
 
 
 class MissingPartitionColumn(ValueError):
@@ -106,12 +108,29 @@ def refresh_silver(rows: DataFrame, path: str, partition_cols: tuple[str, ...] =
     return changes.select(*partition_cols, "n_added", "n_removed")
 
 
-def compact_silver(spark, source_path: str, schema, target_path: str, partition_cols: tuple[str, ...] = LOCATION_COLUMNS) -> None:
-    """Rewrite a silver layer into ``target_path`` with about one file per directory.
+def compact_silver(spark: SparkSession, path: str, schema: T.StructType, partition_cols: tuple[str, ...] = LOCATION_COLUMNS) -> DataFrame:
+    """Rewrite a silver layer in place with one file per directory, and measure the files before and after.
 
-    A layer a stream appends to gains files with every batch; this reads it
-    (through the stream's commit log, so only committed files) and writes it
-    anew with :func:`write_silver`. Readers switch to ``target_path`` when it is
-    complete; the source layer is left as it is.
+    A layer that a stream appends to gains files with every batch. Its committed rows are
+    written anew beside it, each directory by one task, and the complete copy then takes
+    the layer's place; if the rewrite fails, the old files stay as they were. The stream's
+    commit log is carried over, so the stream goes on from its checkpoint afterwards. Stop
+    it for the time of the rewrite.
+
+    Returns one row per directory: the partition columns, n_rows, files_before and files_after.
     """
-    write_silver(read_silver(spark, source_path, schema), target_path, partition_cols)
+    file = F.col("_metadata.file_path").alias("file")
+
+    def measured(name: str) -> DataFrame:
+        rows = read_silver(spark, path, schema, keep=(file,))
+        per_file = rows.groupBy(*partition_cols, "file").agg(F.count(F.lit(1)).alias("n_rows"))
+        return per_file.groupBy(*partition_cols).agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias(name))
+
+    before = cut_lineage(measured("files_before").withColumnRenamed("n_rows", "rows_before"))
+    staged = beside(path)
+    read_silver(spark, path, schema).repartition(*partition_cols).write.partitionBy(*partition_cols).parquet(staged)
+    carry_commit_log(spark, path, staged)
+    publish(spark, staged, path)
+    after = measured("files_after")
+    same = reduce(lambda a, b: a & b, [before[c].eqNullSafe(after[c]) for c in partition_cols])
+    return after.join(before, same).select(*[after[c] for c in partition_cols], "n_rows", "files_before", "files_after")

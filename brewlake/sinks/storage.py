@@ -80,6 +80,29 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in ``path``."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as Spark reports the files under it."""
+    jvm = spark.sparkContext._jvm
+    fs, p = _fs(spark, path)
+    return jvm.org.apache.spark.paths.SparkPath.fromPath(fs.makeQualified(p)).urlEncoded()
+
+
+def write_lines(spark: SparkSession, path: str, lines: list[str]) -> None:
+    """Write a small text file, without a line break at its end."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write("\n".join(lines).encode("utf-8"))
+    finally:
+        out.close()
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> str | None:
     """Make the complete directory ``staged`` visible as ``target``.
 

@@ -2,7 +2,7 @@
 
 The bronze area is read as a file stream: each new file is picked up once, whole,
 and its lines parsed as the batch jobs parse them. A streaming deduplication
-keeps every stored row in the state store, so a row that arrives again in a
+keeps a digest of every stored row in the state store, so a row that arrives again in a
 later batch, in the same or another file, is never added twice. The Parquet
 sink commits each batch through its metadata log, so readers never see the
 files of a batch that was cut off midway, and a restart resumes from the last
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from brewlake.functions.text import row_digest
 from brewlake.operators.cleaning import require_not_null
 from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, FULL_RECORD_SCHEMA, GOLD_KEYS, LOCATION_COLUMNS
 from brewlake.sources.bronze import parse_bronze_lines
@@ -48,12 +49,13 @@ def streamed_rows(lines: DataFrame, schema: T.StructType = FULL_RECORD_SCHEMA) -
 def new_silver_rows(rows: DataFrame, partition_cols: tuple[str, ...] = LOCATION_COLUMNS) -> DataFrame:
     """Distinct located rows across all batches so far.
 
-    The state store keeps every row it has stored, so a copy is dropped however
-    late it lands.
+    The state store keeps a digest of every row that was stored, so a copy is dropped
+    however late it lands, and the state does not grow with the width of the rows.
     """
     record_cols = [c for c in rows.columns if c not in _SIDE_COLUMNS]
     located = require_not_null(rows, partition_cols)
-    return located.select(*record_cols).dropDuplicates(record_cols)
+    digested = located.select(*record_cols, F.unhex(row_digest(record_cols)).alias("_digest"))
+    return digested.dropDuplicates(["_digest"]).drop("_digest")
 
 
 @dataclass

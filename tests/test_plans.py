@@ -180,10 +180,9 @@ def test_captured_source_pushes_wave_bounds_to_the_scan(spark, catalog):
     from brewlake.sources.pages import CapturedPages
 
     pages = read_table(spark, catalog, "api_pages")
-    requests = spark.createDataFrame([(557280, 1)], "run_id long, page long")
-    text = plan(CapturedPages(pages).fetch(requests, runs=[557280], pages=(1, 64)))
+    requests = spark.createDataFrame([(557280, 1, 1)], "run_id long, due long, page long")
+    text = plan(CapturedPages(pages).fetch(requests, pages=(1, 64)))
     pushed = text.split("PushedFilters:")[1].split("\n")[0]
-    assert "In(run_id" in pushed or "EqualTo(run_id" in pushed
     assert "GreaterThanOrEqual(page,1)" in pushed and "LessThanOrEqual(page,64)" in pushed
 
 

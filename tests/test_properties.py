@@ -111,8 +111,9 @@ def _expected_outcome(pages: dict[int, str]):
     """The rules, read directly: pages maps page number to answer kind."""
     ends = [p for p, kind in pages.items() if kind in ENDS]
     end = min(ends) if ends else None
-    limit = end if end is not None else max(pages) + 1
-    bad = [p for p in range(1, limit) if p not in pages or pages[p] not in ARRAYS]
+    # Without an end, a missing page may still be to come.
+    asked = range(1, end) if end is not None else pages
+    bad = [p for p in asked if p not in pages or pages[p] not in ARRAYS]
     if bad:
         first = min(bad)
         status = ANSWERS[pages[first]][0] if first in pages else None

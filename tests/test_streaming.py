@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brewlake.schema import FULL_RECORD_SCHEMA
+from brewlake.sinks.silver import compact_silver
 from brewlake.sources.silver import read_silver, silver_schema
 from brewlake.streaming.silver_stream import start_gold_count_stream, start_silver_stream
 from tests.helpers import rows_of
@@ -81,18 +82,39 @@ def test_running_counts_end_equal_to_batch_counts(spark, tmp_path):
     assert got == sorted([("micro", "S", 2), ("pub", None, 1)], key=repr)
 
 
-def test_compaction_keeps_rows_and_merges_files(spark, tmp_path):
-    from brewlake.sinks.silver import compact_silver
+def test_compaction_merges_files_and_the_stream_goes_on(spark, tmp_path):
+    landing, silver, cp = tmp_path / "landing", str(tmp_path / "silver"), str(tmp_path / "cp")
+    schema = silver_schema(FULL_RECORD_SCHEMA)
+
+    def stream():
+        start_silver_stream(spark, str(landing), silver, cp, max_files_per_trigger=1).wait()
 
-    landing, silver = tmp_path / "landing", str(tmp_path / "silver")
     for i in range(len(FILES)):
         _land(landing, i)
-    start_silver_stream(spark, str(landing), silver, str(tmp_path / "cp"), max_files_per_trigger=1).wait()
-    compacted = str(tmp_path / "compacted")
-    compact_silver(spark, silver, silver_schema(FULL_RECORD_SCHEMA), compacted)
-    assert rows_of(_silver(spark, compacted)) == rows_of(_silver(spark, silver))
-
-    def dirs(root):
-        return [p.parent for p in pathlib.Path(root).rglob("*.parquet")]
-
-    assert len(dirs(compacted)) == len(set(dirs(compacted))) <= len(dirs(silver))
+    # A made-up record for each of 14 more batches, so that the commit log is merged on the way.
+    for i in range(14):
+        record = {"id": f"m{i}", "country": "C", "state": "S", "city": "a%/ é"}
+        (landing / f"more-{i}.json").write_text(json.dumps(record))
+    stream()
+    rows = rows_of(_silver(spark, silver))
+    measured = {r["city"]: (r["n_rows"], r["files_before"], r["files_after"]) for r in compact_silver(spark, silver, schema).collect()}
+    assert measured == {"a": (1, 1, 1), "b": (1, 1, 1), "a/b": (1, 1, 1), "a%/ é": (14, 14, 1)}
+    assert rows_of(_silver(spark, silver)) == rows
+    for i in range(10):
+        record = {"id": f"n{i}", "country": "C", "state": "S", "city": "a"}
+        (landing / f"new-{i}.json").write_text(json.dumps([record, {**record, "id": "m0", "city": "a%/ é"}][i % 2]))
+    stream()
+    assert len(rows_of(_silver(spark, silver))) == len(rows) + 5
+    assert {r["files_after"] for r in compact_silver(spark, silver, schema).collect()} == {1}
+    assert len(rows_of(_silver(spark, silver))) == len(rows) + 5
+
+
+def test_a_failed_compaction_keeps_the_layer(spark, tmp_path, monkeypatch):
+    landing, silver = tmp_path / "landing", str(tmp_path / "silver")
+    _land(landing, 0)
+    start_silver_stream(spark, str(landing), silver, str(tmp_path / "cp")).wait()
+    rows = rows_of(_silver(spark, silver))
+    monkeypatch.setattr("brewlake.sinks.silver.beside", lambda path: "file:///proc/none")
+    with pytest.raises(Exception):
+        compact_silver(spark, silver, silver_schema(FULL_RECORD_SCHEMA))
+    assert rows_of(_silver(spark, silver)) == rows
