@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import argparse
 import json
+import logging
 import sys
 
 from pyspark.sql import SparkSession
@@ -40,6 +41,12 @@ def _gold(args) -> dict:
     return {"groups": stored.count(), "gold": args.gold}
 
 
+def _extract_to_bronze(args) -> dict:
+    spark = _session("extract-to-bronze")
+    source = HttpPages(url=args.url, per_page=args.per_page, concurrency=args.concurrency)
+    return {"records": medallion.extract_to_bronze(spark, source, args.bronze, wave_size=args.wave_size), "bronze": args.bronze}
+
+
 def _extract(args) -> dict:
     spark = _session("extract")
     source = HttpPages(url=args.url, per_page=args.per_page, concurrency=args.concurrency)
@@ -67,16 +74,25 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--date", help="YYYY-MM-DD; today if left out")
     p.set_defaults(run=_gold)
 
-    p = jobs.add_parser("extract", help="a paged HTTP listing through bronze and silver to gold")
-    p.add_argument("--url", required=True, help="format string with {page} and {per_page}")
+    listing = argparse.ArgumentParser(add_help=False)
+    listing.add_argument("--url", required=True, help="format string with {page} and {per_page}")
+    listing.add_argument("--per-page", type=int, default=50)
+    listing.add_argument("--concurrency", type=int, default=4)
+    listing.add_argument("--wave-size", type=int, default=64)
+
+    p = jobs.add_parser("extract-to-bronze", parents=[listing], help="a paged HTTP listing to bronze")
+    p.add_argument("--bronze", required=True)
+    p.set_defaults(run=_extract_to_bronze)
+
+    p = jobs.add_parser("extract", parents=[listing], help="a paged HTTP listing through bronze and silver to gold")
     p.add_argument("--lake", required=True)
     p.add_argument("--date")
-    p.add_argument("--per-page", type=int, default=50)
-    p.add_argument("--concurrency", type=int, default=4)
-    p.add_argument("--wave-size", type=int, default=64)
     p.set_defaults(run=_extract)
 
     args = parser.parse_args(argv)
+    # What a run read and wrote, page by page, and a few gold rows for review go to standard error.
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("brewlake").setLevel(logging.INFO)
     print(json.dumps({"job": args.job, **args.run(args)}))
     return 0
 

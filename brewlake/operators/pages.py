@@ -42,8 +42,18 @@ def page_facts(pages: DataFrame) -> DataFrame:
     )
 
 
+def stored_page_facts(pages: DataFrame) -> DataFrame:
+    """:func:`page_facts`, computed once and stored, so that no later step scans or parses a body again for them."""
+    return cut_lineage(page_facts(pages))
+
+
 def run_outcomes(pages: DataFrame) -> DataFrame:
-    """Classify every run of ``pages`` as complete, failed or unfinished.
+    """Classify every run of ``pages``; see :func:`outcomes_of`."""
+    return outcomes_of(stored_page_facts(pages))
+
+
+def outcomes_of(facts: DataFrame) -> DataFrame:
+    """Classify every run as complete, failed or unfinished from its stored page facts.
 
     Columns: run_id, outcome, end_page, failed_page, failed_status, n_pages,
     n_records. ``end_page`` is the lowest ending page. A bad page lies below it
@@ -51,12 +61,8 @@ def run_outcomes(pages: DataFrame) -> DataFrame:
     not a JSON array; a page number missing below the end is bad with a NULL
     status, while without an end it may still be to come. ``failed_page`` is the lowest
     bad page. For complete runs ``n_pages`` and ``n_records`` count the pages
-    before the end and their array elements; otherwise both are 0. The page
-    facts are checkpointed, so building the result runs one job over ``pages``.
+    before the end and their array elements; otherwise both are 0.
     """
-    # The facts are a few numbers per page; they are stored once so the
-    # branches below never scan or parse the page bodies again.
-    facts = cut_lineage(page_facts(pages))
     per_run = facts.groupBy("run_id").agg(
         F.min(F.when(F.col("is_end"), F.col("page"))).alias("end_page"),
         F.max("page").alias("max_page"),
@@ -114,6 +120,13 @@ def run_outcomes(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_counts(facts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Records on each page of the complete runs, the ending page included with 0."""
+    done = outcomes.where(F.col("outcome") == COMPLETE).select("run_id", "end_page")
+    n_records = F.when(F.col("page") == F.col("end_page"), 0).otherwise(F.col("n_elements")).cast("long").alias("n_records")
+    return facts.join(done, "run_id").where(F.col("page") <= F.col("end_page")).select("run_id", "page", n_records)
+
+
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """One row per (run_id, page); copies of a page row are equal, so any one stands for all."""
     return pages.dropDuplicates(["run_id", "page"])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brewlake.functions.dates import resolve_run_date, run_date_is_valid
 from brewlake.operators import arrivals, history, pages as page_ops, profiling, quarantine
@@ -17,7 +18,6 @@ from brewlake.operators.aggregates import count_by, preview, type_trends, with_r
 from brewlake.operators.cleaning import dedup_rows, require_not_null
 from brewlake.plans import medallion
 from brewlake.schema import LANDED_SCHEMA, RECORD_SCHEMA, conform_records
-from brewlake.sinks.bronze import write_bronze
 from brewlake.sinks.gold import write_snapshot
 from brewlake.sinks.storage import new_work_dir
 from brewlake.sources import gold as gold_source
@@ -178,23 +178,18 @@ def landed_records(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 def bronze_round_trip(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    """Write landed records as JSON lines over an earlier, smaller extract, then read them back.
-
-    The earlier extract holds only the first page of each run; the second write
-    replaces it entirely, so the result holds each landed record once.
-    """
-    landed = landed_records(spark, catalog_dir)
-    target = new_work_dir(spark, "bronze-extract")
-    write_bronze(landed.where(F.col("page") == 1), target)
-    write_bronze(landed, target)
-    return spark.read.schema(LANDED_SCHEMA).json(target)
+    """Land every complete run in a place of its own in bronze, then read all of bronze back with the run of each line."""
+    bronze = new_work_dir(spark, "bronze")
+    medallion.ingest_to_bronze(spark, read_table(spark, catalog_dir, "api_pages"), bronze)
+    fields = RECORD_SCHEMA.fieldNames()
+    return spark.read.schema(T.StructType([*RECORD_SCHEMA.fields, T.StructField("run_id", T.LongType())])).json(bronze).select("run_id", *fields)
 
 
 def record_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Audit counts: records per page of each complete run, per run, and bronze lines read."""
-    pages = read_table(spark, catalog_dir, "api_pages")
-    outcomes = page_ops.run_outcomes(pages)
-    per_page = medallion.page_counts(pages, outcomes).select(F.lit("page").alias("stage"), "run_id", "page", "n_records")
+    facts = page_ops.stored_page_facts(read_table(spark, catalog_dir, "api_pages"))
+    outcomes = page_ops.outcomes_of(facts)
+    per_page = page_ops.page_counts(facts, outcomes).select(F.lit("page").alias("stage"), "run_id", "page", "n_records")
     per_run = outcomes.where(F.col("outcome") == page_ops.COMPLETE).select(
         F.lit("extract").alias("stage"), "run_id", F.lit(None).cast("long").alias("page"), "n_records"
     )

@@ -16,10 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.functions.dates import check_run_date, resolve_run_date, run_date_is_valid
-from brewlake.functions.json import array_size
 from brewlake.operators.aggregates import count_by, log_preview
 from brewlake.operators.cleaning import clean, empty_as_null
-from brewlake.operators.pages import COMPLETE, distinct_pages, explode_records, landed_pages, record_fields, run_outcomes
+from brewlake.operators.pages import (
+    COMPLETE,
+    explode_records,
+    landed_pages,
+    outcomes_of,
+    page_counts,
+    record_fields,
+    run_outcomes,
+    stored_page_facts,
+)
 from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, DATE_COLUMN, GOLD_KEYS, LOCATION_COLUMNS, with_record_fields
 from brewlake.sinks.bronze import write_bronze_text, write_empty_run
 from brewlake.sinks.gold import write_snapshot
@@ -45,7 +53,9 @@ class IngestResult:
     bronze_path: str
 
 
-def ingest_to_bronze(spark: SparkSession, pages: DataFrame, bronze_path: str, run_ids: list[int] | None = None) -> IngestResult:
+def ingest_to_bronze(
+    spark: SparkSession, pages: DataFrame, bronze_path: str, run_ids: list[int] | None = None, facts: DataFrame | None = None
+) -> IngestResult:
     """Land the records of every complete run of captured pages as JSON lines, all or nothing per run.
 
     Each record of each page before the run's end becomes one line under
@@ -54,11 +64,12 @@ def ingest_to_bronze(spark: SparkSession, pages: DataFrame, bronze_path: str, ru
     ``<bronze_path>/_page_counts/run_id=<id>/``. Only runs that completed are written, and each one
     replaces only its own earlier directory when the write commits; a run that
     failed or never finished keeps whatever bronze it had. ``run_ids`` limits
-    the runs considered.
+    the runs considered. ``facts`` may hand over the stored facts of the pages.
     """
+    facts = facts if facts is not None else stored_page_facts(pages)
     if run_ids is not None:
-        pages = pages.where(F.col("run_id").isin([int(r) for r in run_ids]))
-    outcomes = run_outcomes(pages)
+        pages, facts = (df.where(F.col("run_id").isin([int(r) for r in run_ids])) for df in (pages, facts))
+    outcomes = outcomes_of(facts)
     staged = new_work_dir(spark, "ingest-landed")
     explode_records(landed_pages(pages, outcomes)).write.parquet(staged)
     landed = spark.read.parquet(staged)
@@ -66,7 +77,8 @@ def ingest_to_bronze(spark: SparkSession, pages: DataFrame, bronze_path: str, ru
     # Records per page, the empty page included, are kept as a small table beside
     # bronze (one directory per run, replaced with the run); one line per run is logged.
     (
-        page_counts(pages, outcomes)
+        page_counts(facts, outcomes)
+        .repartition("run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
@@ -84,17 +96,6 @@ def ingest_to_bronze(spark: SparkSession, pages: DataFrame, bronze_path: str, ru
 PAGE_COUNTS_DIR = "_page_counts"
 
 
-def page_counts(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Audit rows of records per page for complete runs, the ending page included with 0."""
-    done = outcomes.where(F.col("outcome") == COMPLETE).select("run_id", "end_page")
-    kept = pages.join(done, "run_id").where(F.col("page") <= F.col("end_page"))
-    return distinct_pages(kept).select(
-        "run_id",
-        "page",
-        F.when(F.col("page") == F.col("end_page"), F.lit(0)).otherwise(array_size("body")).cast("long").alias("n_records"),
-    )
-
-
 def ingest_in_waves(
     spark: SparkSession,
     source: PageSource,
@@ -165,6 +166,8 @@ def bronze_to_silver(bronze: DataFrame, silver_path: str, partition_cols: tuple[
     counted = bronze.observe(obs, F.count(F.lit(1)).alias("rows"))
     write_silver(clean(counted, partition_cols), silver_path, partition_cols)
     rows = observed_rows(obs)
+    if rows is None:
+        rows = bronze.count()
     log.info("bronze rows read: %s", rows)
     return SilverResult(silver_path, silver_schema(bronze.schema, partition_cols), rows)
 
@@ -224,7 +227,8 @@ def full_refresh(spark: SparkSession, runs: DataFrame, pages: DataFrame, lake_ro
     any write. Each stage reads what the previous one wrote, and a failing stage
     stops the run before later layers are touched. Returns the gold snapshot.
     """
-    outcomes = run_outcomes(pages)
+    facts = stored_page_facts(pages)
+    outcomes = outcomes_of(facts)
     if run_id is None:
         first = outcomes.where(F.col("outcome") == COMPLETE).agg(F.min("run_id").alias("r")).first()
         if first is None or first["r"] is None:
@@ -241,11 +245,40 @@ def full_refresh(spark: SparkSession, runs: DataFrame, pages: DataFrame, lake_ro
         raise RunRejected(f"run {run_id} did not complete its listing")
     root = lake_root.rstrip("/")
     bronze = f"{root}/bronze/breweries"
-    ingest_to_bronze(spark, pages, bronze, [run_id])
+    ingest_to_bronze(spark, pages, bronze, [run_id], facts)
     silver = bronze_files_to_silver(spark, f"{bronze}/run_id={run_id}", f"{root}/silver")
     return silver_to_gold(spark, silver, f"{root}/gold", date).select(*GOLD_KEYS, COUNT_COLUMN, DATE_COLUMN)
 
 
+def extract_to_bronze(
+    spark: SparkSession,
+    source: PageSource,
+    bronze_path: str,
+    run_id: int = 0,
+    wave_size: int = 64,
+    max_pages: int | None = None,
+) -> int:
+    """Fetch one listing from a page source and land its records; how many there were.
+
+    Pages are fetched in waves until the first empty page; any failed page or a missing
+    end raises before bronze is touched. The records then replace the run's directory
+    under ``bronze_path``. Records per page and their total are logged.
+    """
+    work = new_work_dir(spark, "extract")
+    pages = fetch_pages(spark, source, [run_id], work, wave_size, max_pages, raise_on_failure=True).pages
+    total = 0
+    for page in pages.select("page", "n_records").orderBy("page").toLocalIterator():
+        log.info("page %s: %s records", page["page"], page["n_records"])
+        total += page["n_records"]
+    log.info("records in total: %s", total)
+    if total:
+        landed = explode_records(pages.where(F.col("n_records") > 0).select("run_id", "page", "body"))
+        write_bronze_text(landed.select("run_id", F.col("record").alias("value")), bronze_path, ("run_id",))
+    else:
+        write_empty_run(spark, bronze_path, run_id)
+    return total
+
+
 def extract_to_gold(
     spark: SparkSession,
     source: PageSource,
@@ -257,22 +290,15 @@ def extract_to_gold(
 ) -> DataFrame:
     """One extract from a page source end to end, as a scheduled run does it.
 
-    The date is checked first. Pages are fetched in waves until the first empty
-    page; any failed page or a missing end raises before bronze is touched.
-    The run's records then replace its bronze directory, silver is rebuilt from
-    that bronze, and the counts replace the date's gold snapshot. Each stage
-    reads what the previous one wrote. Returns the stored snapshot.
+    The date is checked first. The listing is landed in bronze (see
+    :func:`extract_to_bronze`), silver is rebuilt from that bronze, and the counts
+    replace the date's gold snapshot. Each stage reads what the previous one wrote.
+    Returns the stored snapshot.
     """
     date = check_run_date(execution_date, _today(spark))
     root = lake_root.rstrip("/")
-    work = new_work_dir(spark, "extract")
-    fetched = fetch_pages(spark, source, [run_id], work, wave_size, max_pages, raise_on_failure=True)
     bronze = f"{root}/bronze/breweries"
-    landed = explode_records(fetched.pages.where(F.col("n_records") > 0).select("run_id", "page", "body"))
-    if landed.isEmpty():
-        write_empty_run(spark, bronze, run_id)
-    else:
-        write_bronze_text(landed.select("run_id", F.col("record").alias("value")), bronze, ("run_id",))
+    extract_to_bronze(spark, source, bronze, run_id, wave_size, max_pages)
     silver = bronze_files_to_silver(spark, f"{bronze}/run_id={run_id}", f"{root}/silver")
     return silver_to_gold(spark, silver, f"{root}/gold", date).select(*GOLD_KEYS, COUNT_COLUMN, DATE_COLUMN)
 
@@ -408,12 +434,12 @@ __all__ = [
     "RunRejected",
     "ingest_to_bronze",
     "ingest_in_waves",
-    "page_counts",
     "bronze_to_silver",
     "bronze_files_to_silver",
     "bronze_lines_to_silver",
     "silver_to_gold",
     "full_refresh",
+    "extract_to_bronze",
     "extract_to_gold",
     "replay_run_history",
     "run_audit",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brewlake.sinks.storage import beside, make_dir, publish
 
@@ -33,8 +34,11 @@ def write_bronze_text(records, path: str, partition_by: tuple[str, ...] = ()) ->
 
     With ``partition_by``, only the partitions present in ``records`` are
     replaced: Spark stages the output and swaps those directories in when the job
-    commits, so a partition without rows keeps its earlier files.
+    commits, so a partition without rows keeps its earlier files. Rows are brought
+    together by partition first, so each gets few files however many tasks landed it.
     """
+    if partition_by:
+        records = records.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = records.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "none")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -151,13 +151,13 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def observed_rows(obs, name: str = "rows") -> int:
-    """The row count an observation collected during a finished write.
+def observed_rows(obs, name: str = "rows") -> int | None:
+    """The row count an observation collected during a finished action, or None if there is none.
 
-    When the optimizer proved the input empty, the observing node is removed
-    with the rest of the plan and no metrics arrive; nothing was written then.
+    When Spark proves a part of the plan empty, it can remove the observing node, and no
+    metrics arrive; what was observed has to be counted then.
     """
     try:
-        return int(obs.get.get(name, 0))
-    except Exception:
-        return 0
+        return int(obs.get[name])
+    except Exception:  # which one depends on how the plan was cut short
+        return None

@@ -8,14 +8,18 @@ is dropped silently.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.functions.json import STRICT, is_blank, is_one_object
 from brewlake.schema import CORRUPT_COLUMN, RECORD_SCHEMA, ordered_record_columns, with_corrupt_column
+from brewlake.sinks.storage import observed_rows
+
+log = logging.getLogger("brewlake")
 
 
 def _permissive(corrupt: str) -> dict[str, str]:
@@ -31,14 +35,17 @@ def read_bronze(
     """Read JSON-lines files (a file, a directory or a glob) as bronze rows.
 
     Without ``schema`` one is inferred from all lines, one extra pass over the
-    input; the result has the union of all keys, or the record fields if no line
-    holds a record. With ``schema`` the input is read once and undeclared keys are
+    input, which also counts the rows and logs their number; the result has the union of
+    all keys, or the record fields if no line holds a record. With ``schema`` the input is read once and undeclared keys are
     ignored. Either way the corrupt-record column is present and the columns come
     in the lake's usual order.
     """
     lines = spark.read.text(paths).select(F.col("value").alias("line"))
     if schema is None:
-        schema = infer_line_schema(lines)
+        counted = Observation("bronze_rows")
+        schema = infer_line_schema(lines.observe(counted, F.count_if(~is_blank("line")).alias("rows")))
+        rows = observed_rows(counted)
+        log.info("bronze rows read: %s", lines.where(~is_blank("line")).count() if rows is None else rows)
     return parse_bronze_lines(lines, schema if len(schema) else RECORD_SCHEMA, corrupt_column=corrupt_column)
 
 
