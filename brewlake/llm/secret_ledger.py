@@ -55,6 +55,11 @@ def _matches(texts: DataFrame) -> DataFrame:
     return rows.withColumn("end", end).filter("holds").select("blob", "kind", (F.col("end") - F.col("size")).alias("start"), "end")
 
 
+def blob_of(text: Column) -> Column:
+    """The address of a text, a null one being empty."""
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+
+
 def scan_history(versions: DataFrame, ledger: str, path: str = "path", text: str = "text") -> DataFrame:
     """Scan the blobs that the ledger lacks, extend it, and return the spans of every version.
 
@@ -64,17 +69,17 @@ def scan_history(versions: DataFrame, ledger: str, path: str = "path", text: str
 
     Returns one row per row of ``versions``: path, blob and spans (start, kind, end in
     characters, end exclusive, sorted by start and kind). A null text is an empty one.
+    Paths may be null or repeat, with one text or with several.
     """
     spark = versions.sparkSession
     versions = versions.select(F.col(path).alias("path"), F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn(
-        "blob", F.sha2(F.col("text").cast("binary"), 256)
+        "blob", blob_of(F.col("text"))
     )
-    unseen = versions.groupBy("blob").agg(F.min("path").alias("path"))
+    # One text per blob, however many paths and versions carry it.
+    texts = versions.groupBy("blob").agg(F.first("text").alias("text"))
     if exists(spark, f"{ledger}/scanned"):
         seen = spark.read.parquet(f"{ledger}/scanned").filter(F.col("rules_version") == RULES_VERSION)
-        unseen = unseen.join(seen, "blob", "left_anti")
-    # One path stands for each blob, so copies of a text are neither moved nor matched again.
-    texts = versions.join(unseen, ["path", "blob"], "left_semi")
+        texts = texts.join(seen, "blob", "left_anti")
     new = (
         _matches(texts)
         .groupBy("blob")
@@ -82,7 +87,7 @@ def scan_history(versions: DataFrame, ledger: str, path: str = "path", text: str
         .withColumn("rules_version", F.lit(RULES_VERSION))
     )
     new.write.mode("append").parquet(f"{ledger}/findings")
-    unseen.select("blob", F.lit(RULES_VERSION).alias("rules_version")).write.mode("append").parquet(f"{ledger}/scanned")
+    texts.select("blob", F.lit(RULES_VERSION).alias("rules_version")).write.mode("append").parquet(f"{ledger}/scanned")
     findings = (
         spark.read.parquet(f"{ledger}/findings")
         .filter(F.col("rules_version") == RULES_VERSION)

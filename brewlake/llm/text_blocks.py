@@ -99,6 +99,27 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base:
     return mixed((total[ends] - total[starts]) * down[starts])
 
 
+@lru_cache(maxsize=2)
+def _place_codes(size: int) -> np.ndarray:
+    codes = np.arange(1, size + 1, dtype=np.uint64)
+    codes *= np.uint64(BYTE_BASE)
+    return mixed(codes) | np.uint64(1)
+
+
+def word_hashes(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word from the codes of all words' bytes, laid end to end.
+
+    Each byte's code is multiplied by one for its place in the word. Powers of a base would
+    not do: whatever the base, they give some different words of a thousand letters one hash.
+    """
+    if not len(sizes):
+        return np.zeros(0, np.uint64)
+    first = np.cumsum(sizes) - sizes
+    place = np.arange(len(codes)) - np.repeat(first, sizes)
+    table = _place_codes(1 << max(10, int(sizes.max()).bit_length()))
+    return mixed(np.add.reduceat(codes * table[place], first))
+
+
 @dataclass
 class Words:
     """Words of a block: byte spans, hashes, and the range ``bounds[k]:bounds[k+1]`` of each document."""
@@ -135,7 +156,7 @@ def words_of(block: Block, alphabet: np.ndarray = NOT_SPACE, lower: bool = True,
     last[cuts - 1] = inside[cuts - 1]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     codes = BYTE_CODES[LOWER] if lower else BYTE_CODES
-    return Words(starts, ends, span_hashes(codes[block.data], starts, ends, BYTE_BASE), np.searchsorted(starts, block.bounds))
+    return Words(starts, ends, word_hashes(codes[block.data[inside]], ends - starts), np.searchsorted(starts, block.bounds))
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

@@ -44,6 +44,37 @@ def test_secrets_are_replaced(spark, folder):
     assert rows == {1: ("é😀 [secret] end", 15), 2: ("plain", 5), 3: (None, 0), 4: ("[secret]", 8)}
 
 
+def test_rows_without_id_repeated_rows_and_clashing_columns(spark, folder):
+    """Every stage judges such rows like others; the secrets are made up for the test."""
+    item = max((r.text for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()), key=lambda t: len(t or ""))
+    secret, passage = "x password=abcdefgh a secret=zyxwvuts end", " ".join(f"w{i}" for i in range(80))
+    docs = frame(spark, [(None, item), (None, secret), (1, secret), (1, secret), (2, passage), (2, passage), (3, passage), (None, passage), (None, "clean")])
+    names = ("text_quality", "secret_spans", "secret_blob", "document_key")
+    for k, name in enumerate(names):
+        docs = docs.withColumn(name, F.lit(k))
+    rows = lambda df: sorted(((r.doc_id, r.text) for r in df.collect()), key=repr)
+    whole = rows(docs)
+
+    assert rows(corpus_pipeline.clean_documents(spark, docs, folder)) == [r for r in whole if r != (None, item)]
+    left = corpus_pipeline.documents_without_secrets(spark, docs, folder)
+    assert rows(left) == sorted(((d, "x [secret] a [secret] end" if t == secret else t) for d, t in whole), key=repr)
+    one = corpus_pipeline.distinct_documents(spark, docs, folder)
+    assert rows(one) == sorted([(None, item), (None, secret), (None, passage), (None, "clean"), (1, secret), (2, passage)], key=repr)
+    good = corpus_pipeline.good_documents(spark, docs, folder)
+    for df in (left, one, good):
+        assert df.columns == docs.columns and {tuple(r) for r in df.select(*names).collect()} <= {(0, 1, 2, 3)}
+
+
+def test_a_stopped_run_goes_on_after_its_last_stage(spark, folder, tmp_path, monkeypatch):
+    calls = []
+    count = lambda name, fails: lambda spark, docs, sf_dir: calls.append(name) or (docs.limit(3) if not fails else docs.select(F.raise_error(F.lit("stop"))))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", count("a", False)), ("b", count("b", True))])
+    with pytest.raises(Exception, match="stop"):
+        corpus_pipeline.run(spark, folder, str(tmp_path / "run"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("a", count("a", False)), ("b", count("b", False))])
+    assert corpus_pipeline.run(spark, folder, str(tmp_path / "run")).count() == 3 and calls == ["a", "b", "b"]
+
+
 def test_redaction_leaves_no_span(spark, folder, scratch):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = scan_history(docs, f"{scratch}/a", path="doc_id").filter("size(spans) > 0")

@@ -3,8 +3,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from brewlake.llm.byte_dedup import deduplicated_strings, without_repeated_strings
 from brewlake.llm.passage_dedup import deduplicated_passages, without_repeated_passages
+from brewlake.llm.text_blocks import text_blocks, words_of
 
 
 def strings(rows, length):
@@ -66,3 +69,13 @@ def test_whole_tables_match_brute_force(spark, data_root):
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]
     assert {r[0]: tuple(r)[1:] for r in deduplicated_strings(spark, folder).collect()} == strings(rows, 200)
     assert {r[0]: tuple(r)[1:4] for r in deduplicated_passages(spark, folder).collect()} == passages(rows, 20)
+
+
+def test_long_words_of_one_length_keep_apart():
+    """Words that powers of a base, summed modulo 2^64, could not tell apart: each letter doubles into itself and the other."""
+    word = "a"
+    for _ in range(11):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    hashes = words_of(next(text_blocks(pa.array([f"{word} {other} {word}"])))).hashes
+    assert hashes[0] == hashes[2] != hashes[1]
