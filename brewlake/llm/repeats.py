@@ -43,7 +43,8 @@ def anchored(units: np.ndarray, bounds: np.ndarray, length: int, gram: int) -> t
     starts, doc = ranges(bounds[:-1], np.maximum(bounds[1:] - length + 1, bounds[:-1]))
     if not len(starts):
         return (np.zeros(0, np.int64),) * 5
-    bits = np.uint64(max(1, len(hashes)).bit_length())
+    # The upper half of a hash, then the place: equal windows choose alike in blocks of any size.
+    bits = np.uint64(32)
     least = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
     width, wanted = 1, length - gram + 1
     while width < wanted:  # the least of ever wider windows
@@ -155,12 +156,15 @@ def repeated_windows(texts: DataFrame, units_of: Callable, kind: type, find: Cal
 
     first = F.min(F.struct("doc_id", "first", "last", "middle")).alias("at")
     firsts = stored(places.groupBy("anchor", "shape").agg(first, F.count("*").alias("copies")), "fragments")
+    copied = firsts.filter("copies > 1").select("anchor", "shape", F.struct("at.doc_id", "at.first").alias("at"))
+    copies = places.join(copied, ["anchor", "shape"]).filter(F.struct("doc_id", "first") != F.col("at"))
+    copies = stored(copies.select("doc_id", "first", "last"), "copies")
+    _drop(spark, f"{place}/shared")
+
     runs = firsts.groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "at.first", "at.last", "at.middle", "copies")).alias("runs"))
     fragments = texts.join(runs, "doc_id").select("doc_id", "text", "runs").mapInArrow(_fragments(units_of, length), FRAGMENTS)
     found = fragments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_match(find, kind, length, shard_bytes), SPANS)
-    copied = firsts.filter("copies > 1").select("anchor", "shape", F.struct("at.doc_id", "at.first").alias("at"))
-    copies = places.join(copied, ["anchor", "shape"]).filter(F.struct("doc_id", "first") != F.col("at"))
-    return stored(found.unionByName(copies.select("doc_id", "first", "last")), "spans")
+    return stored(found, "spans").unionByName(copies)
 
 
 def _kept(units_of: Callable, digest: Callable, length: int):
