@@ -182,6 +182,25 @@ def bronze_lines_to_silver(lines: DataFrame, silver_path: str, schema: T.StructT
     return bronze_to_silver(parse_bronze_lines(lines, schema), silver_path)
 
 
+def guarded_refresh(rows: DataFrame, silver_path: str, least_share: float = 0.5) -> tuple[bool, int, int]:
+    """Replace silver by ``rows``, unless they are suspiciously few: an API fault must not empty the layer.
+
+    ``rows`` are refused, and silver stays as it is, if they are fewer than ``least_share``
+    of the rows in place. Without a layer in place they are always taken. Returns whether
+    they were published, the rows in place before, and the new ones.
+    """
+    spark = rows.sparkSession
+    rows = cut_lineage(rows)  # counted, then written
+    in_place = exists(spark, silver_path)
+    n_before = read_silver(spark, silver_path, silver_schema(rows.schema)).count() if in_place else 0
+    n_rows = rows.count()
+    published = not in_place or n_rows >= least_share * n_before
+    if published:
+        write_silver(rows, silver_path)
+    log.info("silver refresh %s: %s rows after %s", "published" if published else "refused", n_rows, n_before)
+    return published, n_before, n_rows
+
+
 # ---------------------------------------------------------------- gold
 
 
@@ -437,6 +456,7 @@ __all__ = [
     "bronze_to_silver",
     "bronze_files_to_silver",
     "bronze_lines_to_silver",
+    "guarded_refresh",
     "silver_to_gold",
     "full_refresh",
     "extract_to_bronze",
