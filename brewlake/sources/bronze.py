@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brewlake.functions.json import STRICT, is_blank, is_one_object
-from brewlake.schema import CORRUPT_COLUMN, RECORD_SCHEMA, ordered_record_columns, with_corrupt_column
+from brewlake.schema import CORRUPT_COLUMN, FULL_RECORD_SCHEMA, RECORD_SCHEMA, ordered_record_columns, with_corrupt_column
 from brewlake.sinks.storage import observed_rows
 
 log = logging.getLogger("brewlake")
@@ -79,6 +79,29 @@ def _reader_type(variant_type: str) -> T.DataType:
     return T.StringType()
 
 
+# In the metadata of a column that could not be named like its key: the key.
+JSON_KEY = "json_key"
+
+
+def column_names(keys: list[str]) -> dict[str, str]:
+    """A column name for each key. Names are compared without case, so of keys that differ only in case all but one get a number.
+
+    A record field of the lake keeps its name; otherwise the last in code point order does.
+    """
+    names: dict[str, str] = {}
+    taken = {key.lower() for key in keys}
+    seen: set[str] = set()
+    for key in sorted(keys, key=lambda k: (k in FULL_RECORD_SCHEMA.fieldNames(), k), reverse=True):
+        name, number = key, 2
+        if key.lower() in seen:
+            while (name := f"{key}_{number}").lower() in taken:
+                number += 1
+        names[key] = name
+        taken.add(name.lower())
+        seen.add(key.lower())
+    return names
+
+
 def infer_line_schema(lines: DataFrame, line_col: str = "line") -> T.StructType:
     """Infer the record schema of a table of JSON lines: the union of top-level keys.
 
@@ -98,8 +121,10 @@ def infer_line_schema(lines: DataFrame, line_col: str = "line") -> T.StructType:
         .agg(F.expr("schema_of_variant_agg(value)").alias("type"))
         .collect()
     )
+    keys = {name: key for key, name in column_names([r["key"] for r in per_key]).items()}
     types = {r["key"]: _reader_type(r["type"]) for r in per_key}
-    return T.StructType([T.StructField(name, types[name]) for name in ordered_record_columns(list(types))])
+    fields = [(name, keys[name]) for name in ordered_record_columns(list(keys))]
+    return T.StructType([T.StructField(name, types[key], metadata={JSON_KEY: key} if key != name else None) for name, key in fields])
 
 
 def parse_bronze_lines(
@@ -121,7 +146,10 @@ def parse_bronze_lines(
     keep = list(keep)
     # The parse is the output of a generator, so a later filter on a record field
     # stays above it instead of being pushed down as a second parse of the line.
-    parsed = F.from_json(F.col(line_col), full, _permissive(corrupt_column))
+    keyed = T.StructType([T.StructField(f.metadata.get(JSON_KEY, f.name), f.dataType) for f in full.fields])
+    parsed = F.from_json(F.col(line_col), keyed, _permissive(corrupt_column))
+    if keyed.fieldNames() != full.fieldNames():
+        parsed = parsed.cast(full)
     # Text after a complete object makes the line bad, as any other malformed line.
     bad = F.struct(
         *[
