@@ -21,7 +21,7 @@ from brewlake.schema import LANDED_SCHEMA, RECORD_SCHEMA, conform_records
 from brewlake.sinks.gold import write_snapshot
 from brewlake.sinks.storage import new_work_dir
 from brewlake.sources import gold as gold_source
-from brewlake.sources.bronze import parse_bronze_lines
+from brewlake.sources.bronze import infer_line_schema, parse_bronze_lines
 from brewlake.sources.catalog import FIXED_EXTRACT_FILE, read_table
 from brewlake.sources.pages import CapturedPages, captured_runs, fetch_pages
 from brewlake.sources.silver import read_silver
@@ -229,6 +229,20 @@ def replay_run_history(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return _replay(spark, catalog_dir)[1]
 
 
+def corrected_snapshots(spark: SparkSession, catalog_dir: str, within: str = "24 hours") -> DataFrame:
+    """Every gold count that changes once files count that landed later than ``within`` after their run's start.
+
+    Gold is first built without those files, as it was at the time, then corrected in place.
+    """
+    runs, pages, files, lines = (read_table(spark, catalog_dir, t) for t in ("extract_runs", "api_pages", "bronze_files", "bronze_lines"))
+    root = new_work_dir(spark, "gold-history")
+    # Both builds parse by one schema, or a row could count as two in one of them.
+    schema = infer_line_schema(medallion.run_texts(runs, pages, files, lines)[0])
+    medallion.replay_run_history(spark, runs, pages, arrivals.files_on_time(files, runs, within), lines, root, schema)
+    changes = medallion.correct_snapshots(spark, runs, pages, files, lines, root, schema)
+    return changes.select("execution_date", "brewery_type", "state", "count_before", "count_after")
+
+
 def gold_history(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Every stored gold snapshot at once, read from the gold root."""
     root, _ = _replay(spark, catalog_dir)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from brewlake.functions.dates import check_run_date, resolve_run_date, run_date_is_valid
 from brewlake.operators.aggregates import count_by, log_preview
+from brewlake.operators.arrivals import newest_holders
 from brewlake.operators.cleaning import clean, empty_as_null
 from brewlake.operators.pages import (
     COMPLETE,
@@ -32,8 +34,9 @@ from brewlake.schema import CORRUPT_COLUMN, COUNT_COLUMN, DATE_COLUMN, GOLD_KEYS
 from brewlake.sinks.bronze import write_bronze_text, write_empty_run
 from brewlake.sinks.gold import write_snapshot
 from brewlake.sinks.silver import write_silver
-from brewlake.sinks.storage import cut_lineage, exists, new_work_dir, observed_rows
+from brewlake.sinks.storage import cut_lineage, exists, move_files, new_work_dir, observed_rows
 from brewlake.sources.bronze import infer_line_schema, parse_bronze_lines, read_bronze
+from brewlake.sources.catalog import FIXED_EXTRACT_FILE
 from brewlake.sources.gold import read_gold, read_snapshot
 from brewlake.sources.pages import PageSource, fetch_pages
 from brewlake.sources.silver import read_silver, silver_schema
@@ -322,16 +325,33 @@ def extract_to_gold(
     return silver_to_gold(spark, silver, f"{root}/gold", date).select(*GOLD_KEYS, COUNT_COLUMN, DATE_COLUMN)
 
 
-def run_bronze_rows(
-    runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame, schema: T.StructType | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Every run's bronze rows at once, and each run's source.
+def archive_redundant(
+    spark: SparkSession, lines: DataFrame, files: DataFrame, lake_root: str, archive_root: str, keep: tuple[str, ...] = (FIXED_EXTRACT_FILE,)
+) -> DataFrame:
+    """Move bronze files whose every row a newer file holds from the lake to an archive.
+
+    ``lines`` has the lines of all bronze files and ``files`` when each landed; paths are
+    relative to ``lake_root``. The newest file with a row stays, as do the files in
+    ``keep``, so silver built from what remains is the same, also if the job stops midway.
+    Each call moves into a folder of its own under ``archive_root``, below which a file
+    keeps its path; so a later file of the same name replaces none.
+
+    Returns one row per file: file_path, n_rows (distinct rows), n_newest (those that no
+    newer file holds) and archived.
+    """
+    known = files.select("file_path", "landed_at").unionByName(lines.select("file_path").distinct(), allowMissingColumns=True)
+    counted = newest_holders(parse_bronze_lines(lines, keep=("file_path",)), known)
+    report = cut_lineage(counted.withColumn("archived", (F.col("n_newest") == 0) & ~F.col("file_path").isin(*keep)))
+    move_files(spark, report.where("archived").select("file_path"), lake_root, f"{archive_root.rstrip('/')}/{uuid.uuid4().hex}")
+    return report
+
+
+def run_texts(runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The JSON text of every record of every run (run_id, line), and each run's source.
 
     A run with captured pages has the records of its landed pages, if it
-    completed; a run without pages has the non-blank lines of its bronze files.
-    Rows carry ``run_id`` and all record fields (the union of keys over both
-    kinds of text) plus the corrupt-record column. The second frame has one row
-    per run: run_id, source ('pages', 'files' or 'none') and page_ok.
+    completed; a run without pages has the lines of its bronze files. The second frame
+    has one row per run: run_id, source ('pages', 'files' or 'none') and page_ok.
     """
     outcomes = run_outcomes(pages)
     page_runs = outcomes.select("run_id", F.lit("pages").alias("source"), (F.col("outcome") == COMPLETE).alias("page_ok"))
@@ -350,7 +370,18 @@ def run_bronze_rows(
     file_owner = files.where(F.col("run_id").isNotNull()).select("file_path", "run_id")
     file_only_runs = sources.where(F.col("source") == "files").select("run_id")
     texts_from_files = lines.join(file_owner.join(file_only_runs, "run_id"), "file_path").select("run_id", "line")
-    texts = texts_from_pages.unionByName(texts_from_files)
+    return texts_from_pages.unionByName(texts_from_files), sources
+
+
+def run_bronze_rows(
+    runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame, schema: T.StructType | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Every run's bronze rows at once, and each run's source (see :func:`run_texts`).
+
+    Rows carry ``run_id`` and all record fields (the union of keys over both
+    kinds of text) plus the corrupt-record column.
+    """
+    texts, sources = run_texts(runs, pages, files, lines)
     # Inferring the schema costs one more pass over the texts; a declared schema skips it.
     schema = with_record_fields(schema if schema is not None else infer_line_schema(texts))
     rows = parse_bronze_lines(texts, schema, keep=("run_id",))
@@ -362,22 +393,12 @@ def _run_silver(rows: DataFrame) -> DataFrame:
     return empty_as_null(clean(rows))
 
 
-def replay_run_history(
-    spark: SparkSession,
-    runs: DataFrame,
-    pages: DataFrame,
-    files: DataFrame,
-    lines: DataFrame,
-    gold_root: str,
-    schema: T.StructType | None = None,
-) -> DataFrame:
-    """Rebuild the gold history as if every run had been replayed in start order.
+def _replayed_counts(
+    spark: SparkSession, runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame, schema: T.StructType | None
+) -> tuple[DataFrame, DataFrame]:
+    """The dates that a replay of all runs stores a snapshot for, and the counts of all those snapshots.
 
-    Each run builds silver from its own bronze only and its counts replace its
-    date's snapshot, so a date ends up with the counts of the last run (by
-    started_at, then run_id) that used it. Runs whose pages failed or whose date
-    is invalid write nothing. All runs are computed together in one job, not one
-    job per run; a winning run without rows leaves its date empty.
+    Both are small and stored, so that what follows does not compute them again.
     """
     rows, sources = run_bronze_rows(runs, pages, files, lines, schema)
     eligible = (
@@ -390,27 +411,79 @@ def replay_run_history(
     winners.write.parquet(staged)
     winners = spark.read.parquet(staged)
     silver = _run_silver(rows.join(winners, "run_id"))
-    # The counts are small (dates x types x states); staging them lets the
-    # dates with rows be known without reading the gold root back.
     counts_dir = new_work_dir(spark, "replay-counts")
     count_by(silver, (DATE_COLUMN, *GOLD_KEYS)).write.parquet(counts_dir)
-    counts = spark.read.parquet(counts_dir)
+    return winners.select(DATE_COLUMN), spark.read.parquet(counts_dir).select(*GOLD_KEYS, COUNT_COLUMN, DATE_COLUMN)
+
+
+def _store_snapshots(spark: SparkSession, dates: DataFrame, counts: DataFrame, gold_root: str) -> None:
+    """Replace the snapshots of ``dates``; a date without counts is left empty."""
     (
-        counts.select(*GOLD_KEYS, COUNT_COLUMN, DATE_COLUMN)
-        .repartition(DATE_COLUMN)
+        counts.repartition(DATE_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(DATE_COLUMN)
         .parquet(gold_root)
     )
-    with_rows = {r[DATE_COLUMN] for r in counts.select(DATE_COLUMN).distinct().collect()}
     empty = spark.createDataFrame([], "brewery_type string, state string, brewery_count long")
-    for row in winners.select(DATE_COLUMN).collect():
-        if row[DATE_COLUMN] not in with_rows:
-            write_snapshot(empty, gold_root, row[DATE_COLUMN])
+    for row in dates.join(counts, DATE_COLUMN, "left_anti").collect():
+        write_snapshot(empty, gold_root, row[DATE_COLUMN])
+
+
+def replay_run_history(
+    spark: SparkSession,
+    runs: DataFrame,
+    pages: DataFrame,
+    files: DataFrame,
+    lines: DataFrame,
+    gold_root: str,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Rebuild the gold history as if every run had been replayed in start order.
+
+    Each run builds silver from its own bronze only and its counts replace its
+    date's snapshot, so a date ends up with the counts of the last run (by
+    started_at, then run_id) that used it. Runs whose pages failed or whose date
+    is invalid write nothing. All runs are computed together in one job, not one
+    job per run; a winning run without rows leaves its date empty.
+    """
+    dates, counts = _replayed_counts(spark, runs, pages, files, lines, schema)
+    _store_snapshots(spark, dates, counts, gold_root)
     return read_gold(spark, gold_root)
 
 
+def correct_snapshots(
+    spark: SparkSession,
+    runs: DataFrame,
+    pages: DataFrame,
+    files: DataFrame,
+    lines: DataFrame,
+    gold_root: str,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Bring stored snapshots up to date with all of bronze, rewriting only those whose counts change.
+
+    Afterwards gold equals a full :func:`replay_run_history`; snapshots of dates that no
+    run uses are left alone. Returns every count that changed: execution_date,
+    brewery_type, state, count_before and count_after, 0 where the group was or is absent.
+
+    The report is stored before any snapshot is replaced. A call after one that stopped
+    midway corrects, and reports, what that one had left.
+    """
+    dates, counts = _replayed_counts(spark, runs, pages, files, lines, schema)
+    keys, zero = (DATE_COLUMN, *GOLD_KEYS), F.lit(0).cast("long")
+    stored = read_gold(spark, gold_root).join(dates, DATE_COLUMN, "left_semi")
+    before = stored.select(*keys, F.col(COUNT_COLUMN).alias("count_before"), zero.alias("count_after"))
+    after = counts.select(*keys, zero.alias("count_before"), F.col(COUNT_COLUMN).alias("count_after"))
+    compared = before.unionByName(after).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("count_before", "count_after")])
+    report = new_work_dir(spark, "gold-corrections")
+    compared.where(F.col("count_before") != F.col("count_after")).write.parquet(report)
+    changes = spark.read.parquet(report)
+    changed = changes.select(DATE_COLUMN).distinct()
+    _store_snapshots(spark, changed, counts.join(changed, DATE_COLUMN, "left_semi"), gold_root)
+    return changes
+
+
 def run_audit(
     runs: DataFrame, pages: DataFrame, files: DataFrame, lines: DataFrame, schema: T.StructType | None = None
 ) -> DataFrame:
@@ -461,7 +534,10 @@ __all__ = [
     "full_refresh",
     "extract_to_bronze",
     "extract_to_gold",
+    "archive_redundant",
     "replay_run_history",
+    "correct_snapshots",
     "run_audit",
     "run_bronze_rows",
+    "run_texts",
 ]

@@ -10,7 +10,7 @@ import tempfile
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -145,6 +145,22 @@ def set_aside(spark: SparkSession, url: str, folder: str) -> None:
         raise OSError(f"could not move {url} aside")
 
 
+def move_files(spark: SparkSession, names: DataFrame, root: str, target: str) -> None:
+    """Move files from ``root`` to ``target``, keeping their paths below it; ``names`` has one column, those paths.
+
+    Each file is moved by one rename, so it is always in one of the two places. Files
+    that are not there, as after a stopped move, are passed over. Nothing is replaced.
+    """
+    for (name,) in names.toLocalIterator():
+        fs, source = _fs(spark, f"{root.rstrip('/')}/{name}")
+        _, place = _fs(spark, f"{target.rstrip('/')}/{name}")
+        if not fs.exists(source):
+            continue
+        fs.mkdirs(place.getParent())
+        if fs.exists(place) or not fs.rename(source, place):
+            raise OSError(f"could not move {source.toString()} to {place.toString()}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at ``path`` (a marker)."""
     fs, p = _fs(spark, path)
