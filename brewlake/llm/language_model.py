@@ -9,14 +9,16 @@ a text is its score.
 Words are counted over all documents, in a table that grows with the corpus. Every task
 holds the common ones; the others meet their counts in a join.
 
-Every task trains the network on all of its own documents, from the same start, and the
-results are averaged by number of words, so the model has seen the whole corpus and no
-machine more than its part.
+The network learns from the whole corpus in a few rounds. Documents are dealt to rounds and
+shards by a hash, and there are as many shards as the number of words asks for. In a round,
+each shard goes on from the same weights, and the results are averaged; the next round goes
+on from there. So the model depends on the documents alone, not on how they are partitioned.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brewlake.llm.text_blocks import mixed, text_blocks, words_of
-from brewlake.sinks.storage import cut_lineage
+from brewlake.sinks.storage import cut_lineage, new_work_dir
 
 #: A word is common if it makes up one in so many words of the corpus, so there are at most as many common words.
 COMMON = 100_000
@@ -38,6 +40,10 @@ UNITS = 16
 #: Words in one step of training.
 STEP_WORDS = 1024
 RATE = 1.0
+#: How often the weights of all shards are averaged, and the words that a shard learns from in between.
+ROUNDS, SHARD_WORDS = 4, 1 << 18
+#: Weights are averaged as whole numbers of this fraction, so that their order does not matter.
+WEIGHT_UNIT = 1 << 20
 
 SCORED = ["row", "word", "doc_id", "n_words", "log_likelihood"]
 SHAPES = {"near": (len(AROUND), CLASSES + 1, UNITS), "bias": (UNITS,), "out": (UNITS, CLASSES), "out_bias": (CLASSES,)}
@@ -61,12 +67,13 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """The common words by hash, with their classes and the logarithm of their share in it; and the size of each class."""
+    """The common words by hash, with their classes and the logarithm of their share in it; the size of each class and of the corpus."""
 
     words: np.ndarray
     classes: np.ndarray
     log_share: np.ndarray
     log_size: np.ndarray
+    n_words: int
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The class of each word, the logarithm of its share in it, and which words are not common.
@@ -85,7 +92,8 @@ def vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
     sizes = counts.groupBy((F.col("word").bitwiseAND(SHARED - 1) + FREQUENT).alias("class")).agg(F.sum("n").alias("n")).collect()
     size = np.zeros(CLASSES, np.int64)
     size[[r["class"] for r in sizes]] = [r.n for r in sizes]
-    is_common = F.col("n") * COMMON >= int(size.sum())
+    n_words = int(size.sum())
+    is_common = F.col("n") * COMMON >= n_words
     common = counts.filter(is_common).toArrow()
     words, n = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(words)
@@ -96,7 +104,7 @@ def vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
     classes[frequent] = np.arange(len(frequent))
     size[: len(frequent)] = n[frequent]
     log_size = np.log(np.maximum(size, 1))
-    return Vocabulary(words, classes, np.log(n) - log_size[classes], log_size), counts.filter(~is_common)
+    return Vocabulary(words, classes, np.log(n) - log_size[classes], log_size, n_words), counts.filter(~is_common)
 
 
 def contexts(classes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -152,31 +160,85 @@ def _masked_words(batches, known):
             yield batch, block, words, found, contexts(found[0], words.bounds)
 
 
-def _train(known):
+def _classify(known):
+    """The classes of each document's words, a byte each."""
+
     def run(batches):
-        w, seen = start_weights(), 0
-        for _, _, _, (own, _, _), around in _masked_words(batches, known.value):
-            for at in range(0, len(own), STEP_WORDS):
-                part = slice(at, at + STEP_WORDS)
-                train(w, around[:, part], own[part], RATE * min(1, len(own[part]) / STEP_WORDS))
-            seen += len(own)
-        if seen:
+        for batch in batches:
+            for block in text_blocks(_column(batch)):
+                words = words_of(block)
+                own = known.value.find(words.hashes)[0].astype(np.uint8)
+                classes = pa.Array.from_buffers(pa.binary(), len(block), [None, pa.py_buffer(words.bounds.astype(np.int32)), pa.py_buffer(own)])
+                yield pa.record_batch([batch.column(0)[block.first : block.first + len(block)], classes], ["doc_id", "classes"])
+
+    return run
+
+
+def _steps(batches):
+    """The masked words of each shard, as many as a step takes at a time, however the rows arrive."""
+    none = np.zeros((len(AROUND), 0), np.int64), np.zeros(0, np.int64)
+    shard, (around, own) = None, none
+    for batch in batches:
+        shards = batch.column(0).to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(shards)) + 1).tolist(), len(shards)]
+        for first, end in zip(edges[:-1], edges[1:]):
+            if first == end:
+                continue
+            if shards[first] != shard:
+                if len(own):
+                    yield shard, around, own
+                shard, (around, own) = shards[first], none
+            for block in text_blocks(batch.column(1).slice(first, end - first), SHARD_WORDS):
+                around = np.concatenate([around, contexts(block.data, block.bounds)], axis=1)
+                own = np.concatenate([own, block.data.astype(np.int64)])
+                whole = len(own) - len(own) % STEP_WORDS
+                for at in range(0, whole, STEP_WORDS):
+                    yield shard, around[:, at : at + STEP_WORDS], own[at : at + STEP_WORDS]
+                around, own = around[:, whole:], own[whole:]
+    if len(own):
+        yield shard, around, own
+
+
+def _train(start):
+    """Train on each shard from the same start; the sum of all resulting weights, each times its shard's steps."""
+
+    def run(batches):
+        total, n = 0, 0
+        for _, steps in groupby(_steps(batches), lambda step: step[0]):
+            w, taken = {k: v.copy() for k, v in start.value.items()}, 0
+            for _, around, own in steps:
+                train(w, around, own, RATE * len(own) / STEP_WORDS)
+                taken += 1
             values = np.concatenate([x.ravel() for x in w.values()]).astype(np.float64)
-            yield pa.record_batch([np.arange(len(values)), values * seen, np.full(len(values), seen)], ["place", "total", "n"])
+            total = total + np.rint(values * WEIGHT_UNIT).astype(np.int64) * taken
+            n += taken
+        if n:
+            yield pa.record_batch([np.arange(len(total)), total, np.full(len(total), n)], ["place", "total", "n"])
 
     return run
 
 
 def fit_language_model(texts: DataFrame, known: Vocabulary) -> dict[str, np.ndarray]:
-    """Weights from all rows of a frame whose last column is a text."""
-    held = texts.sparkSession.sparkContext.broadcast(known)
-    parts = texts.mapInArrow(_train(held), "place bigint, total double, n bigint")
-    mean = parts.groupBy("place").agg((F.sum("total") / F.sum("n")).alias("value")).toArrow()
+    """Weights from all rows of a frame with a document's id and its text."""
+    spark = texts.sparkSession
+    shards = known.n_words // (ROUNDS * SHARD_WORDS) + 1
+    classes = texts.mapInArrow(_classify(spark.sparkContext.broadcast(known)), "doc_id bigint, classes binary")
+    place = F.xxhash64("doc_id", "classes")
+    dealt = classes.select(
+        F.pmod(place, F.lit(ROUNDS)).alias("round"), F.pmod(F.shiftright(place, 8), F.lit(shards)).alias("shard"), place.alias("place"), "classes"
+    )
+    stored = new_work_dir(spark, "word-classes")
+    dealt.write.partitionBy("round").parquet(stored)
+    dealt = spark.read.schema(dealt.schema).parquet(stored)
     w = start_weights()
-    if mean.num_rows:
-        values = mean.sort_by("place")["value"].to_numpy().astype(np.float32)
-        sizes = np.cumsum([0, *(x.size for x in w.values())])
-        w = {k: values[a:b].reshape(SHAPES[k]) for k, a, b in zip(w, sizes[:-1], sizes[1:])}
+    sizes = np.cumsum([0, *(x.size for x in w.values())])
+    for number in range(ROUNDS):
+        rows = dealt.where(F.col("round") == number).repartition("shard").sortWithinPartitions("shard", "place", "classes")
+        parts = rows.select("shard", "classes").mapInArrow(_train(spark.sparkContext.broadcast(w)), "place bigint, total bigint, n bigint")
+        mean = parts.groupBy("place").agg((F.sum("total") / F.sum("n") / WEIGHT_UNIT).alias("value")).toArrow()
+        if mean.num_rows:
+            values = mean.sort_by("place")["value"].to_numpy().astype(np.float32)
+            w = {k: values[a:b].reshape(SHAPES[k]) for k, a, b in zip(w, sizes[:-1], sizes[1:])}
     return w
 
 

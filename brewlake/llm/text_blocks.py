@@ -56,10 +56,10 @@ class Block:
 
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Cut a string column into blocks of whole documents; a null text is an empty one."""
+    """Cut a string or binary column into blocks of whole documents; a null text is an empty one."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     if not len(column):
         return
     _, offsets, data = column.buffers()

@@ -88,6 +88,44 @@ def test_odd_rows(spark):
     assert pseudo_likelihood(docs.limit(0)).count() == 0
 
 
+def test_partitions_do_not_matter(spark, monkeypatch):
+    """The same rows in one partition and in many, with several shards, some of them without documents."""
+    monkeypatch.setattr(language_model, "SHARD_WORDS", 3000)
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(rng.choices(words[i % 7 :: 7], k=rng.choice([3, 60, 900])))) for i in range(200)] + [(7, "again " * 40)] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (sorted(tuple(r) for r in pseudo_likelihood(d).collect()) for d in (docs.coalesce(1), docs.repartition(13)))
+    assert [r[:2] for r in one] == [r[:2] for r in many]
+    assert np.allclose([r[3] for r in one], [r[3] for r in many], atol=1e-3)
+
+
+def test_scores_word_by_word(spark):
+    """Each word's logarithm of class probability and share, from plain loops over the fitted network."""
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(400)], k=30)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known, others = language_model.vocabulary(language_model.word_counts(docs))
+    assert others.isEmpty()
+    w = language_model.fit_language_model(docs, known)
+    name = {x: i for i, x in enumerate(known.words.tolist())}
+    count = Counter(" ".join(texts).split())
+    hashed = lambda word: name[int(words_of(next(text_blocks(pa.array([word])))).hashes[0])]
+    class_of = {x: int(known.classes[hashed(x)]) for x in count}
+    class_size = Counter()
+    for x, n in count.items():
+        class_size[class_of[x]] += n
+    got = {r.doc_id: r.log_likelihood for r in pseudo_likelihood(docs).collect()}
+    for i, text in enumerate(texts[:5]):
+        words, total = text.split(), 0
+        for at, x in enumerate(words):
+            near = [class_of[words[at + k]] if 0 <= at + k < len(words) else CLASSES for k in AROUND]
+            hidden = np.tanh(w["bias"] + sum(w["near"][k][c] for k, c in enumerate(near)))
+            odds = np.exp((hidden @ w["out"] + w["out_bias"]).astype(np.float64))
+            total += np.log(odds[class_of[x]] / odds.sum()) + np.log(count[x] / class_size[class_of[x]])
+        assert abs(got[i] - total) < 0.01
+
+
 def test_whole_table(spark, data_root):
     rows = document_likelihood(spark, str(data_root / "sf0.01")).collect()
     assert len({r.doc_id for r in rows}) == len(rows) == spark.read.parquet(str(data_root / "sf0.01/documents.parquet")).count()
