@@ -16,6 +16,7 @@ from brewlake.functions.dates import resolve_run_date, run_date_is_valid
 from brewlake.operators import arrivals, history, pages as page_ops, profiling, quarantine
 from brewlake.operators.aggregates import count_by, preview, type_trends, with_run_date
 from brewlake.operators.cleaning import dedup_rows, require_not_null
+from brewlake.operators.neighbours import nearest_neighbours
 from brewlake.plans import medallion
 from brewlake.schema import LANDED_SCHEMA, RECORD_SCHEMA, conform_records
 from brewlake.sinks.gold import write_snapshot
@@ -341,6 +342,11 @@ def current_breweries(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return history.current_records(_lines(spark, catalog_dir), read_table(spark, catalog_dir, "bronze_files"))
 
 
+def nearest_breweries(spark: SparkSession, catalog_dir: str, k: int = 5) -> DataFrame:
+    """The nearest other breweries of every current brewery whose record gives its position."""
+    return nearest_neighbours(current_breweries(spark, catalog_dir), k)
+
+
 def silver_file_counts(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Files and rows per silver directory after a full rebuild."""
     return profiling.file_counts(_silver(spark, catalog_dir))
