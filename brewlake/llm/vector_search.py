@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from brewlake.sinks.storage import new_work_dir
+
 SCALE = 64
 K = 20
 #: Queries that one pass over the vectors answers.
@@ -100,18 +102,22 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K, pass_queries: int
     Both frames have vec_id and x, as :func:`quantised` gives them. Returns query_id,
     rank (from 1), vec_id and score; equal scores rank by vec_id. Fewer than k other
     vectors give as many rows. Queries are taken in blocks of about ``pass_queries``,
-    each held by every task, and each block takes one pass over the vectors.
+    each held by every task, and each block takes one pass over the vectors. Its hits are
+    stored before the next block is read, so only one block is held at any time.
     """
     spark = vectors.sparkSession
     passes = queries.count() // pass_queries + 1
-    hits = spark.createDataFrame([], HITS)
+    stored = new_work_dir(spark, "vector-hits")
+    spark.createDataFrame([], HITS).write.parquet(stored)
     for number in range(passes):
         block = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(passes)) == number).select("vec_id", "x").toArrow()
         if not block.num_rows:
             continue
         width = int(np.diff(block["x"].combine_chunks().offsets.to_numpy()).max())
         held = spark.sparkContext.broadcast((block["vec_id"].to_numpy(), _matrix(block["x"], width)))
-        hits = hits.unionByName(vectors.select("vec_id", "x").mapInArrow(_search(held, k), HITS))
+        vectors.select("vec_id", "x").mapInArrow(_search(held, k), HITS).write.mode("append").parquet(stored)
+        held.destroy()
+    hits = spark.read.schema(HITS).parquet(stored)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
