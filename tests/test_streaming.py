@@ -53,6 +53,18 @@ def test_stream_dedups_across_files_and_batches(spark, tmp_path):
     assert [r["line"] for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == ["not json"]
 
 
+def test_small_batches_do_not_multiply_silver_files(spark, tmp_path):
+    landing, silver, cp = tmp_path / "landing", tmp_path / "silver", str(tmp_path / "cp")
+    for round_ in range(2):
+        landing.mkdir(exist_ok=True)
+        for i in range(6):  # made-up records of one city
+            record = {"id": f"{round_}-{i}", "country": "C", "state": "S", "city": "a"}
+            (landing / f"{round_}-{i}.json").write_text(json.dumps(record))
+        start_silver_stream(spark, str(landing), str(silver), cp, max_files_per_trigger=1, files_per_directory=1).wait()
+        assert len(list(silver.rglob("*.parquet"))) == round_ + 1
+    assert _silver(spark, str(silver)).count() == 12
+
+
 def test_restart_carries_on_from_the_checkpoint(spark, tmp_path):
     landing, silver, cp = tmp_path / "landing", str(tmp_path / "silver"), str(tmp_path / "cp")
     for i in range(len(FILES)):
@@ -98,7 +110,7 @@ def test_compaction_merges_files_and_the_stream_goes_on(spark, tmp_path):
     stream()
     rows = rows_of(_silver(spark, silver))
     measured = {r["city"]: (r["n_rows"], r["files_before"], r["files_after"]) for r in compact_silver(spark, silver, schema).collect()}
-    assert measured == {"a": (1, 1, 1), "b": (1, 1, 1), "a/b": (1, 1, 1), "a%/ é": (14, 14, 1)}
+    assert measured == {"a": (1, 1, 1), "b": (1, 1, 1), "a/b": (1, 1, 1), "a%/ é": (14, 2, 1)}
     assert rows_of(_silver(spark, silver)) == rows
     for i in range(10):
         record = {"id": f"n{i}", "country": "C", "state": "S", "city": "a"}
