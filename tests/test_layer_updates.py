@@ -44,6 +44,14 @@ def test_refresh_rewrites_only_changed_partitions(spark, scratch):
     assert refresh_silver(df, silver).count() == 0 and files(silver) == before
 
 
+def test_cities_of_one_state_are_written_by_one_task(spark, scratch):
+    rows = [(str(i), "A", f"S{i % 3}", f"city {i}", None) for i in range(60)]
+    write_silver(spark.createDataFrame(rows, SCHEMA).repartition(8), f"{scratch}/silver")
+    for state in range(3):
+        written = list(Path(scratch, "silver", "country=A", f"state=S{state}").rglob("*.parquet"))
+        assert len(written) == 20 and len({p.name.split("-")[1] for p in written}) == 1
+
+
 def test_a_failed_silver_write_keeps_the_old_layer(spark, scratch):
     silver = f"{scratch}/silver"
     old = spark.createDataFrame([("1", "A", "B", "C", None)], SCHEMA)
