@@ -1,8 +1,9 @@
 """The nearest neighbours of places on the globe, without comparing all pairs.
 
 Places lie on the unit sphere, inside a cube that is halved along each side from level to
-level. The smallest cell around a place that holds enough others bounds how far away its
-nearest ones can be, so the cells next to it, one level up, hold them all. Working with
+level. Along a curve that fills the cube, places that follow each other are mostly close, so
+the next few on the curve bound how far away the nearest ones can be. Only the cells within
+that bound are searched, and pairs farther apart are dropped as they are made. Working with
 points in space, borders, the 180th meridian and the poles need no rules of their own.
 """
 
@@ -25,11 +26,12 @@ def degrees(text: str, most: int) -> Column:
     return F.when(F.abs(plain) <= most, plain + 0.0)
 
 
-def _distance(a: tuple[str, str], b: tuple[str, str]) -> Column:
+def _distance(a: tuple[str | Column, str | Column], b: tuple[str | Column, str | Column]) -> Column:
     """Great-circle distance in kilometres between two (longitude, latitude) in degrees."""
-    apart = F.abs(F.col(a[0]) - F.col(b[0]))
+    a, b = (tuple(F.col(x) if isinstance(x, str) else x for x in place) for place in (a, b))
+    apart = F.abs(a[0] - b[0])
     half = lambda d: F.pow(F.sin(F.radians(d / 2)), 2)
-    share = half(F.col(a[1]) - F.col(b[1])) + F.cos(F.radians(a[1])) * F.cos(F.radians(b[1])) * half(F.least(apart, 360 - apart))
+    share = half(a[1] - b[1]) + F.cos(F.radians(a[1])) * F.cos(F.radians(b[1])) * half(F.least(apart, 360 - apart))
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(share, F.lit(1.0))))
 
 
@@ -37,13 +39,37 @@ def _cell(level: str, x: str, y: str, z: str) -> str:
     return f"shiftleft(shiftleft(shiftleft({level}, {LEVELS}) + {x}, {LEVELS}) + {y}, {LEVELS}) + {z}"
 
 
-def _with_axes(places: DataFrame, level: str) -> DataFrame:
-    """Add the cell of each place at its ``level``, as its number along each axis."""
+def _axes() -> dict[str, Column]:
+    """The point of a place in space, from -1 to 1 along each axis."""
     lon, lat = F.radians("longitude"), F.radians("latitude")
-    axes = {"ax": F.cos(lat) * F.cos(lon), "ay": F.cos(lat) * F.sin(lon), "az": F.sin(lat)}
-    cells = F.pow(F.lit(2.0), F.col(level))
-    number = lambda x: F.greatest(F.lit(0), F.least(F.floor((x + 1) / 2 * cells), cells - 1)).cast("long")
-    return places.withColumns({name: number(x) for name, x in axes.items()})
+    return {"ax": F.cos(lat) * F.cos(lon), "ay": F.cos(lat) * F.sin(lon), "az": F.sin(lat)}
+
+
+def _number(x: Column, level: Column) -> Column:
+    """The number of the cell at ``level`` that ``x`` lies in, along one axis."""
+    cells = F.pow(F.lit(2.0), level)
+    return F.greatest(F.lit(0), F.least(F.floor((x + 1) / 2 * cells), cells - 1)).cast("long")
+
+
+def _along_curve(places: DataFrame) -> DataFrame:
+    """Add ``along``, the position on the curve: the bits of the smallest cell's three numbers in turn."""
+    places = places.withColumns({name: _number(x, F.lit(LEVELS)) for name, x in _axes().items()})
+    bits = [f"shiftleft(shiftright({axis}, {bit}) & 1, {3 * bit + at})" for bit in range(LEVELS) for at, axis in enumerate(("ax", "ay", "az"))]
+    return places.withColumn("along", F.expr(" + ".join(bits))).drop("ax", "ay", "az")
+
+
+def _with_bound(heads: DataFrame, k: int) -> DataFrame:
+    """Each place once, with a distance ``within`` which k + 1 of ``heads`` lie, itself included.
+
+    The curve is cut into stretches, one for each task; a stretch of fewer places gives no bound but the globe.
+    """
+    stretches = _along_curve(heads).repartitionByRange("along").withColumn("stretch", F.spark_partition_id())
+    nearby = Window.partitionBy("stretch").orderBy("along", "id").rowsBetween(-k - 1, k + 1)
+    listed = stretches.withColumn("nearby", F.collect_list(F.struct(*PLACE)).over(nearby)).where("nth = 1")
+    distances = F.array_sort(F.transform("nearby", lambda p: _distance(PLACE, (p[PLACE[0]], p[PLACE[1]]))))
+    # A little more, for what rounding may take away.
+    bound = F.coalesce(F.try_element_at(distances, F.lit(k + 1)), F.lit(4 * EARTH_KM)) * (1 + 1e-6) + 1e-3
+    return listed.select(*PLACE, bound.alias("within"))
 
 
 def nearest_neighbours(rows: DataFrame, k: int = 5) -> DataFrame:
@@ -64,20 +90,20 @@ def nearest_neighbours(rows: DataFrame, k: int = 5) -> DataFrame:
     in_place = Window.partitionBy(*PLACE).orderBy("id")
     heads = cut_lineage(located.withColumn("nth", F.row_number().over(in_place)).where(F.col("nth") <= k + 1))
 
-    at_levels = _with_axes(heads.withColumn("level", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(LEVELS).cast("long")))), "level")
-    at_levels = at_levels.select("id", *PLACE, "nth", "level", F.expr(_cell("level", "ax", "ay", "az")).alias("cell"))
-    full = at_levels.groupBy("cell").agg(F.count("*").alias("held")).where(F.col("held") > k).select("cell")
-    closest = at_levels.where("nth = 1").join(full, "cell").groupBy(*PLACE).agg(F.max("level").alias("full_level"))
-
-    # One level up, a cell is wider than the full one's diagonal, so the nearest lie in it or next to it.
-    search = heads.where("nth = 1").select(*PLACE).join(closest, [*PLACE], "left")
-    search = _with_axes(search.withColumn("level", F.greatest(F.coalesce("full_level", F.lit(0)) - 1, F.lit(0)).cast("long")), "level")
-    beside = lambda axis: f"sequence(greatest({axis} - 1, 0L), least({axis} + 1, cast(pow(2, level) as bigint) - 1))"
-    searched = search.withColumn("x", F.expr(f"explode({beside('ax')})")).withColumn("y", F.expr(f"explode({beside('ay')})"))
-    searched = searched.withColumn("z", F.expr(f"explode({beside('az')})"))
-    searched = searched.select(*[F.col(c).alias(f"from_{c}") for c in PLACE], F.expr(_cell("level", "x", "y", "z")).alias("cell"))
+    # Cells at least twice as wide as the bound, so that it reaches into two along each axis.
+    reach = F.col("within") / EARTH_KM
+    level = F.greatest(F.lit(0), F.least(F.lit(LEVELS), F.floor(-F.log2(reach)))).cast("long")
+    search = cut_lineage(_with_bound(heads, k).withColumn("level", level))
+    searched = search
+    for name, x in _axes().items():
+        searched = searched.withColumn(name, F.explode(F.sequence(_number(x - reach, F.col("level")), _number(x + reach, F.col("level")))))
+    cell = F.expr(_cell("level", "ax", "ay", "az")).alias("cell")
+    searched = searched.select(*[F.col(c).alias(f"from_{c}") for c in PLACE], "within", cell)
+    at_levels = heads.crossJoin(F.broadcast(search.select("level").distinct()))
+    at_levels = at_levels.withColumns({name: _number(x, F.col("level")) for name, x in _axes().items()}).select("id", *PLACE, cell)
     origin = tuple(f"from_{c}" for c in PLACE)
-    pairs = searched.join(at_levels, "cell").select(*origin, F.col("id").alias("neighbour_id"), _distance(origin, PLACE).alias("distance_km"))
+    pairs = searched.join(at_levels, "cell").withColumn("distance_km", _distance(origin, PLACE)).where("distance_km <= within")
+    pairs = pairs.select(*origin, F.col("id").alias("neighbour_id"), "distance_km")
     by_distance = Window.partitionBy(*origin).orderBy("distance_km", "neighbour_id")
     near = pairs.withColumn("nth", F.row_number().over(by_distance)).where(F.col("nth") <= k + 1)
     near = near.groupBy(*[F.col(f"from_{c}").alias(c) for c in PLACE]).agg(F.array_sort(F.collect_list(F.struct("nth", "neighbour_id", "distance_km"))).alias("near"))

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from brewlake.operators.neighbours import nearest_neighbours
+from brewlake.operators.neighbours import _with_bound, nearest_neighbours
 from brewlake.plans import catalog_jobs as jobs
 
 DECIMAL = re.compile(r"-?[0-9]+(\.[0-9]+)?")
@@ -62,6 +62,19 @@ def test_dense_sparse_and_odd_places(spark):
     assert nearest_neighbours(df.limit(1)).count() == nearest_neighbours(df.limit(0)).count() == 0
 
 
+def test_the_searched_distance_holds_enough_places_and_few_more(spark):
+    """Invented positions, crowded in one town and thin elsewhere."""
+    rng = random.Random(3)
+    rows = [(n, rng.gauss(11.5, 0.01), rng.gauss(48.1, 0.01), 1) for n in range(600)] + [(n, rng.uniform(-180, 180), rng.uniform(-90, 90), 1) for n in range(600, 1200)]
+    bounds = {(r.longitude, r.latitude): r.within for r in _with_bound(spark.createDataFrame(rows, "id long, longitude double, latitude double, nth int"), 5).collect()}
+    points = np.radians([r[1:3] for r in rows])
+    held = []
+    for n, (lon, lat) in enumerate(points):
+        half = np.sin((points[:, 1] - lat) / 2) ** 2 + np.cos(lat) * np.cos(points[:, 1]) * np.sin((points[:, 0] - lon) / 2) ** 2
+        held.append(int((2 * 6371 * np.arcsin(np.sqrt(np.minimum(half, 1))) <= bounds[rows[n][1:3]]).sum()))
+    assert len(bounds) == 1200 and min(held) >= 6 and np.median(held) < 30
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_nearest_breweries(spark, data_root, scale):
     catalog = str(data_root / scale)
