@@ -44,6 +44,16 @@ def test_refresh_rewrites_only_changed_partitions(spark, scratch):
     assert refresh_silver(df, silver).count() == 0 and files(silver) == before
 
 
+def test_removed_partitions_keep_their_place_below_the_superseded_folder(spark, scratch):
+    silver = f"{scratch}/silver"
+    gone = [("1", "A", "B", "C%/", None), ("2", "A", "B", "D", None), ("3", "E", "", "F", None)]
+    refresh_silver(spark.createDataFrame(gone, SCHEMA), silver)
+    refresh_silver(spark.createDataFrame([], SCHEMA), silver)
+    (moved,) = Path(silver, "_superseded").iterdir()
+    stored = rows_of(read_silver(spark, str(moved), silver_schema(spark.createDataFrame([], SCHEMA).schema)), SCHEMA.replace(",", "").split()[::2][:4])
+    assert stored == [("1", "A", "B", "C%/"), ("2", "A", "B", "D"), ("3", "E", None, "F")]
+
+
 def test_cities_of_one_state_are_written_by_one_task(spark, scratch):
     rows = [(str(i), "A", f"S{i % 3}", f"city {i}", None) for i in range(60)]
     write_silver(spark.createDataFrame(rows, SCHEMA).repartition(8), f"{scratch}/silver")
