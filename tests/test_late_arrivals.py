@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brewlake.operators.arrivals import files_on_time
 from brewlake.plans import catalog_jobs as jobs
 from brewlake.plans.medallion import archive_redundant, correct_snapshots, replay_run_history
+from brewlake.sinks.storage import rename_files
 from brewlake.sources.catalog import FIXED_EXTRACT_FILE, read_table
 from brewlake.sources.gold import read_gold
 from tests.helpers import rows_of
@@ -113,3 +114,16 @@ def test_silver_is_the_same_without_archived_files(spark, data_root, scale, scra
     kept = {r.file_path for r in report.where(~F.col("archived")).collect()}
     assert all(held & kept for held in rows.values())
     assert report.agg(F.sum("n_newest")).first()[0] == len(rows)
+
+
+def test_many_files_move_at_once_and_none_is_replaced(spark, tmp_path):
+    (tmp_path / "from").mkdir()
+    for n in range(40):
+        (tmp_path / "from" / f"{n} %20é").write_text(str(n))
+    moves = [(f"{tmp_path}/from/{n} %20é", f"{tmp_path}/to/{n % 3}/{n}") for n in range(41)]
+    rename_files(spark, moves)
+    assert {int(p.name): p.read_text() for p in (tmp_path / "to").glob("*/*") if p.name.isdigit()} == {n: str(n) for n in range(40)}
+    (tmp_path / "from" / "0 %20é").write_text("another")
+    with pytest.raises(OSError):
+        rename_files(spark, moves)
+    assert (tmp_path / "to" / "0" / "0").read_text() == "0" and (tmp_path / "from" / "0 %20é").read_text() == "another"
