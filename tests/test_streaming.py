@@ -121,6 +121,17 @@ def test_compaction_merges_files_and_the_stream_goes_on(spark, tmp_path):
     assert len(rows_of(_silver(spark, silver))) == len(rows) + 5
 
 
+def test_each_restart_files_its_rows_in_one_batch(spark, tmp_path):
+    landing, silver, cp = tmp_path / "landing", str(tmp_path / "silver"), tmp_path / "cp"
+    for stop in range(2):
+        for i in (2 * stop, 2 * stop + 1):
+            _land(landing, i)
+        start_silver_stream(spark, str(landing), silver, str(cp), max_files_per_trigger=1).wait()
+        done = {name: sum(p.name.isdigit() for p in (cp / name / "commits").iterdir()) for name in ("arrivals", "silver")}
+        assert done == {"arrivals": 2 * (stop + 1), "silver": stop + 1}
+    assert sorted(r["id"] for r in _silver(spark, silver).collect()) == EXPECTED_IDS
+
+
 def test_a_failed_compaction_keeps_the_layer(spark, tmp_path, monkeypatch):
     landing, silver = tmp_path / "landing", str(tmp_path / "silver")
     _land(landing, 0)
