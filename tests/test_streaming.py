@@ -65,6 +65,15 @@ def test_small_batches_do_not_multiply_silver_files(spark, tmp_path):
     assert _silver(spark, str(silver)).count() == 12
 
 
+def test_counts_are_published_once_for_many_small_batches(spark, tmp_path):
+    landing, counts, cp = tmp_path / "landing", str(tmp_path / "counts"), tmp_path / "cp"
+    for i in range(len(FILES)):
+        _land(landing, i)
+    start_gold_count_stream(spark, str(landing), counts, str(cp), max_files_per_trigger=1).wait()
+    assert sorted(p.name for p in (cp / "gold-counts" / "commits").iterdir() if p.name.isdigit()) == ["0"]
+    assert rows_of(spark.read.parquet(counts)) == sorted([("micro", "S", 2), ("pub", None, 1)], key=repr)
+
+
 def test_restart_carries_on_from_the_checkpoint(spark, tmp_path):
     landing, silver, cp = tmp_path / "landing", str(tmp_path / "silver"), str(tmp_path / "cp")
     for i in range(len(FILES)):
