@@ -141,6 +141,26 @@ def test_each_restart_files_its_rows_in_one_batch(spark, tmp_path):
     assert sorted(r["id"] for r in _silver(spark, silver).collect()) == EXPECTED_IDS
 
 
+def test_state_stays_in_few_partitions_over_restarts(spark, tmp_path):
+    landing, silver, counts, cp = tmp_path / "landing", tmp_path / "silver", tmp_path / "counts", tmp_path / "cp"
+    setting = "spark.sql.shuffle.partitions"
+    before, few = spark.conf.get(setting), max(16, spark.sparkContext.defaultParallelism)
+    try:
+        for i, asked in enumerate([few + 5, few + 9]):
+            _land(landing, 2 * i)
+            _land(landing, 2 * i + 1)
+            spark.conf.set(setting, asked)
+            start_silver_stream(spark, str(landing), str(silver), str(cp / "s")).wait()
+            start_gold_count_stream(spark, str(landing), str(counts), str(cp / "g")).wait()
+            assert spark.conf.get(setting) == str(asked)
+            for state in (cp / "s" / "silver" / "state", cp / "g" / "gold-counts" / "state"):
+                assert len([p for p in (state / "0").iterdir() if p.name.isdigit()]) == few
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r["id"] for r in _silver(spark, str(silver)).collect()) == EXPECTED_IDS
+    assert rows_of(spark.read.parquet(str(counts))) == sorted([("micro", "S", 2), ("pub", None, 1)], key=repr)
+
+
 def test_a_failed_compaction_keeps_the_layer(spark, tmp_path, monkeypatch):
     landing, silver = tmp_path / "landing", str(tmp_path / "silver")
     _land(landing, 0)
